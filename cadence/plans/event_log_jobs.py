@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.functions.time import hour_of_day
 from cadence.operators import events as ev
+from cadence.operators.profile import describe_columns, schema_report
+from cadence.session import fresh_folder
+from cadence.sources.csv_files import read_csv_text, write_csv
 from cadence.sources.tables import user_log
 
 log = logging.getLogger(__name__)
@@ -275,3 +278,122 @@ USER_PHASE_TIMELINE_SQL = f"""
 SELECT userId, firstname, ts, page, level, phase FROM ({_ENRICHED})
 WHERE userId = '77' ORDER BY ts
 """
+
+
+# ---- profiling, CSV copy and the wrangling job ---------------------------------
+
+def event_log_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null count, mean, sample deviation, min and max per column of the log."""
+    return describe_columns(user_log(spark, folder))
+
+
+def _describe_sql(columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        q = f'"{name}"'
+        if kind == "string":
+            parts.append(f"SELECT '{name}' AS \"column\", count({q}) AS non_null, NULL::DOUBLE AS mean,"
+                         f" NULL::DOUBLE AS stddev, NULL::DOUBLE AS min_value,"
+                         f" NULL::DOUBLE AS max_value, min({q}) AS min_text, max({q}) AS max_text"
+                         " FROM user_log")
+        else:
+            parts.append(f"SELECT '{name}', count({q}), avg({q})::DOUBLE, stddev_samp({q}),"
+                         f" min({q})::DOUBLE, max({q})::DOUBLE, NULL::VARCHAR, NULL::VARCHAR"
+                         " FROM user_log")
+    return "\nUNION ALL\n".join(parts)
+
+
+# The columns of user_log with their kind, in table order.
+USER_LOG_COLUMNS = [
+    ("userId", "string"), ("sessionId", "bigint"), ("ts", "bigint"), ("page", "string"),
+    ("artist", "string"), ("song", "string"), ("length", "double"), ("gender", "string"),
+    ("level", "string"), ("firstname", "string"), ("lastname", "string"),
+    ("itemInSession", "bigint"), ("auth", "string"), ("method", "string"),
+    ("status", "bigint"), ("location", "string"), ("userAgent", "string"),
+    ("registration", "bigint"),
+]
+
+EVENT_LOG_DESCRIBE_SQL = _describe_sql(USER_LOG_COLUMNS)
+
+
+def event_log_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the log's schema and statistics, write it as a headed CSV folder
+    (refusing an existing path) and read it back with every column as text."""
+    source = user_log(spark, folder)
+    log.info("schema: %s", schema_report(spark, source).collect())
+    log.info("statistics: %s", describe_columns(source).collect())
+    path = fresh_folder(spark, "event-log-csv")
+    write_csv(source, path)
+    return read_csv_text(spark, path)
+
+
+EVENT_LOG_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    f'CAST("{n}" AS VARCHAR) AS "{n}"' for n, _ in USER_LOG_COLUMNS) + " FROM user_log"
+
+
+def run_wrangling(spark: SparkSession, source: DataFrame, out: str) -> dict:
+    """The cleaning job: report row counts before and after each cleaning step,
+    export plays per hour to the driver (24 rows at most), and write the
+    cleaned log with hour, downgraded flag and downgrade phase to ``out``."""
+    counts = ev.cleaning_counts(source).first().asDict()
+    log.info("row counts: %s", counts)
+    hourly = ev.plays_per_hour(source).toPandas()
+    ev.enrich_log(ev.clean_log(source)).write.parquet(out)
+    return {"row_counts": counts, "plays_per_hour": hourly, "enriched_path": out}
+
+
+def event_log_wrangling(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the log, mark downgrade phases, export plays per hour and write
+    the enriched log; returns the written table."""
+    out = fresh_folder(spark, "event-log-wrangling")
+    run_wrangling(spark, user_log(spark, folder), out)
+    return spark.read.parquet(out)
+
+
+EVENT_LOG_WRANGLING_SQL = ENRICHED_LOG_SQL
+
+
+# ---- the SQL session ---------------------------------------------------------
+
+def sql_session(spark: SparkSession, source: DataFrame, user: str = "77") -> dict[str, DataFrame]:
+    """The event-log questions answered in Spark SQL over the log.
+
+    Returns named results: a two-row preview, events per user, one user's rows,
+    mean hour per user, songs per hour, and the three quiz answers (pages the
+    empty user visited, distinct female users, the most played artist).
+    """
+    hour = "CAST(pmod(floor(ts / 3600000), 24) AS INT)"
+    q = {
+        "preview": "SELECT * FROM {log} LIMIT 2",
+        "events_per_user": "SELECT userId, count(page) AS events FROM {log} GROUP BY userId",
+        "user_rows": "SELECT userId, firstname, page, song FROM {log} WHERE userId = :user",
+        "avg_hour_per_user": f"SELECT userId, avg({hour}) AS avg_hour FROM {{log}} GROUP BY userId",
+        "songs_per_hour": (f"SELECT {hour} AS hour, count(song) AS SongCounts FROM {{log}} "
+                           "WHERE page = 'NextSong' GROUP BY hour ORDER BY hour"),
+        "pages_of_empty_user": ("SELECT page, count(*) AS visits FROM {log} WHERE userId = '' "
+                                "GROUP BY page"),
+        "female_users": ("SELECT count(DISTINCT userId) AS users FROM {log} "
+                         "WHERE gender = 'F'"),
+        "top_artist": ("SELECT artist, count(artist) AS plays FROM {log} WHERE page = 'NextSong' "
+                       "AND artist IS NOT NULL GROUP BY artist ORDER BY plays DESC, artist LIMIT 1"),
+    }
+    out = {}
+    for name, text in q.items():
+        args = {"user": user} if ":user" in text else None
+        out[name] = spark.sql(text, args, log=source)
+    return out
+
+
+def event_log_sql_quiz(spark: SparkSession, folder: str) -> DataFrame:
+    """The three quiz answers of the SQL session as (question, answer) rows:
+    pages the empty user visited, distinct female users, most played artist."""
+    results = sql_session(spark, user_log(spark, folder))
+    pages = results["pages_of_empty_user"].agg(
+        F.concat_ws(", ", F.array_sort(F.collect_list("page"))).alias("answer"))
+    females = results["female_users"].select(F.col("users").cast("string").alias("answer"))
+    artist = results["top_artist"].select(
+        F.concat(F.col("artist"), F.lit(" ("), F.col("plays").cast("string"), F.lit(")"))
+        .alias("answer"))
+    return (pages.select(F.lit("pages_of_empty_user").alias("question"), "answer")
+            .unionByName(females.select(F.lit("female_users").alias("question"), "answer"))
+            .unionByName(artist.select(F.lit("top_artist").alias("question"), "answer")))
