@@ -14,6 +14,7 @@ it parallelises with the input and needs no shuffle.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -60,36 +61,52 @@ _NULL_TYPE = "VOID"
 
 EVENT_COLUMNS = ["line_id", "received_at"] + [f.column for f in EVENT_FIELDS]
 
+# The declared schema of an event line, with the key names of the feed.
+DECLARED_SCHEMA = ", ".join(f"{f.key} {SPARK_TYPE[f.kind]}" for f in EVENT_FIELDS)
+
 
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def single_object(value: Column | str = "value") -> Column:
-    """The line's JSON object as ``map<string, variant>``, or null unless the line
-    is exactly one JSON object.
+def json_value(value: Column | str = "value") -> Column:
+    """The line as a variant, or null unless it is exactly one JSON value.
 
     A JSON parser stops after the first complete value, so trailing text would
-    go unnoticed. The line is therefore parsed inside ``[ ... ]`` and inside
-    ``{"k": ... }``: text after the first value breaks at least one of the two
-    (``]`` closes the array but not the object, ``}`` the reverse, anything else
-    breaks both), and a comma adds a second array element, which is rejected.
+    go unnoticed. The line is therefore parsed twice, inside ``[ ... ]`` and
+    inside ``{"k": ... }``, and both must succeed. After the first value the
+    array expects ``,`` or ``]`` and the object expects ``,`` or ``}``: a ``]``
+    breaks the object, a ``}`` the array, any other text both, and after a
+    comma the array wants a value where the object wants a ``"key": value``
+    pair, which no text is at once.
     """
     v = F.col(value) if isinstance(value, str) else value
     as_array = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), v, F.lit("}")))
-    elements = F.try_variant_get(as_array, "$", "array<variant>")
-    first = F.try_variant_get(as_array, "$[0]", "map<string,variant>")
-    return F.when(as_member.isNotNull() & (F.size(elements) == F.lit(1)), first)
+    return F.when(as_member.isNotNull(), F.try_variant_get(as_array, "$[0]", "variant"))
+
 
+def is_single_object(value: Column | str = "value") -> Column:
+    """True when the line is exactly one JSON object (surrounding white space aside)."""
+    return F.coalesce(F.schema_of_variant(json_value(value)).startswith("OBJECT<"), F.lit(False))
+
+
+def single_object(value: Column | str = "value") -> Column:
+    """The line's JSON object as ``map<string, variant>``, or null unless the line
+    is exactly one JSON object."""
+    return F.try_variant_get(json_value(value), "$", "map<string,variant>")
 
-def _field_value(obj: Column, key: str) -> Column:
-    """The variant stored under ``key``: an exact key match first, otherwise the
-    first key equal to it ignoring case; null when absent."""
-    wanted = key.lower()
-    by_case = F.try_element_at(
-        F.map_values(F.map_filter(obj, lambda k, _v: F.lower(k) == F.lit(wanted))), F.lit(1))
-    return F.coalesce(obj[F.lit(key)], by_case)
+
+def fold_keys(obj: Column) -> Column:
+    """The object with lower-cased key names, so fields match ignoring case.
+
+    Null when two keys differ only in case: such a line names a field twice and
+    cannot be read unambiguously.
+    """
+    keys = F.map_keys(obj)
+    lowered = F.transform(keys, lambda k: F.lower(k))
+    unique = F.size(F.array_distinct(lowered)) == F.size(keys)
+    return F.when(unique, F.map_from_arrays(lowered, F.map_values(obj)))
 
 
 def variant_type(x: Column) -> Column:
@@ -108,28 +125,55 @@ def _type_ok(x: Column, kind: str) -> Column:
     return x.isNull() | allowed
 
 
+def _type_pattern(kind: str) -> str:
+    names = {STRING: ["STRING"], INTEGER: list(_INTEGER_TYPES),
+             NUMBER: list(_INTEGER_TYPES) + list(_FRACTION_TYPES) + [r"DECIMAL\(\d+,\d+\)"]}[kind]
+    return "(?:" + "|".join(names + [_NULL_TYPE]) + ")"
+
+
+# Matches the variant schema of an object whose keys are all exact field names
+# and whose values all have their field's JSON type.
+_FIELD = "(?:" + "|".join(f"{re.escape(f.key)}: {_type_pattern(f.kind)}" for f in EVENT_FIELDS) + ")"
+KNOWN_OBJECT_PATTERN = f"^OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>$"
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Validate and type every feed line.
 
     Returns ``line_id``, ``received_at``, ``value``, ``valid`` and one typed
-    column per event field (null on invalid lines). Fields are read only from
-    well-formed lines; a line is valid when it is well formed and every field
-    has its JSON type.
+    column per event field (null on invalid lines). A line is valid when it is
+    exactly one JSON object and every field has its JSON type.
+
+    Nearly every line names only exact field names; for those one regular
+    expression over the object's variant schema checks all keys and types at
+    once, and the fields are then read in one pass by ``from_json`` with the
+    declared schema (the regular expression has already proved every value of
+    its declared JSON type, so nothing is coerced). Other lines (unknown keys,
+    field names in another letter case) are read through a map with
+    case-folded keys.
     """
-    staged = lines.select("line_id", "received_at", "value",
-                          single_object("value").alias("_obj"))
-    raw = {f.column: _field_value(F.col("_obj"), f.key) for f in EVENT_FIELDS}
-    staged = staged.select("line_id", "received_at", "value", "_obj",
-                           *[x.alias(f"_v_{name}") for name, x in raw.items()])
-    checks = [_type_ok(F.col(f"_v_{f.column}"), f.kind) for f in EVENT_FIELDS]
-    valid = F.col("_obj").isNotNull()
-    for check in checks:
-        valid = valid & check
-    typed = [F.when(F.col("valid"),
-                    F.try_variant_get(F.col(f"_v_{f.column}"), "$", SPARK_TYPE[f.kind]))
-             .alias(f.column) for f in EVENT_FIELDS]
-    return (staged.withColumn("valid", F.coalesce(valid, F.lit(False)))
-            .select("line_id", "received_at", "value", "valid", *typed))
+    staged = lines.select("line_id", "received_at", "value", json_value("value").alias("_v"))
+    schema = F.schema_of_variant(F.col("_v"))
+    staged = staged.select("line_id", "received_at", "value", "_v",
+                           F.coalesce(schema.rlike(KNOWN_OBJECT_PATTERN), F.lit(False)).alias("_fast"),
+                           F.coalesce(schema.startswith("OBJECT<"), F.lit(False)).alias("_object"))
+    folded = F.when(~F.col("_fast") & F.col("_object"),
+                    fold_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")))
+    staged = staged.withColumn("_folded", folded)
+    slow_values = {f.column: F.col("_folded")[F.lit(f.key.lower())] for f in EVENT_FIELDS}
+    slow_ok = F.col("_folded").isNotNull()
+    for f in EVENT_FIELDS:
+        slow_ok = slow_ok & _type_ok(slow_values[f.column], f.kind)
+    valid = F.col("_fast") | (F.col("_object") & F.coalesce(slow_ok, F.lit(False)))
+    staged = staged.withColumn("valid", valid)
+    staged = staged.withColumn(
+        "_read", F.when(F.col("_fast"), F.from_json(F.col("value"), DECLARED_SCHEMA)))
+    typed = []
+    for f in EVENT_FIELDS:
+        fast = F.col("_read").getField(f.key)
+        slow = F.try_variant_get(slow_values[f.column], "$", SPARK_TYPE[f.kind])
+        typed.append(F.when(F.col("_fast"), fast).when(F.col("valid"), slow).alias(f.column))
+    return staged.select("line_id", "received_at", "value", "valid", *typed)
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:
@@ -147,7 +191,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
     A plain aggregate, so a retried task never counts a line twice.
     """
-    corrupt = single_object("value").isNull()
+    corrupt = ~is_single_object("value")
     return lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(corrupt).alias("corrupt"))
 
 

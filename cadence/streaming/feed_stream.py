@@ -74,28 +74,37 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
 
 # ---- running counts -----------------------------------------------------------
 
-def _count_rows(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add this micro-batch's rows of one key to its stored count; emit the total."""
-    total = state.get[0] if state.exists else 0
-    for batch in batches:
-        total += len(batch)
-    state.update((total,))
-    yield pd.DataFrame({"key": [key[0]], "n": [total]})
-
-
-def _count_rows_and_max(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running row count and greatest ``ts`` of one key."""
-    total, latest = (state.get[0], state.get[1]) if state.exists else (0, None)
-    for batch in batches:
-        total += len(batch)
-        top = batch["ts"].max()
-        if pd.notna(top):
-            latest = int(top) if latest is None else max(latest, int(top))
-    state.update((total, latest))
-    yield pd.DataFrame({"key": [key[0]], "n": [total],
-                        "last_ts": pd.array([latest], dtype="Int64")})
+def _row_counter():
+    """State function: add this micro-batch's rows of one key to its stored
+    count and emit the new total.
+
+    Built as a closure so it is shipped to Python workers by value and they
+    need not import this package.
+    """
+    def count_rows(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+        total = state.get[0] if state.exists else 0
+        for batch in batches:
+            total += len(batch)
+        state.update((total,))
+        yield pd.DataFrame({"key": [key[0]], "n": [total]})
+    return count_rows
+
+
+def _row_counter_with_latest():
+    """State function: running row count and greatest ``ts`` of one key."""
+    def count_rows_and_max(key: tuple, batches: Iterator[pd.DataFrame],
+                           state: GroupState) -> Iterator[pd.DataFrame]:
+        total, latest = (state.get[0], state.get[1]) if state.exists else (0, None)
+        for batch in batches:
+            total += len(batch)
+            top = batch["ts"].max()
+            if pd.notna(top):
+                latest = int(top) if latest is None else max(latest, int(top))
+        state.update((total, latest))
+        yield pd.DataFrame({"key": [key[0]], "n": [total],
+                            "last_ts": pd.array([latest], dtype="Int64")})
+    return count_rows_and_max
 
 
 def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str,
@@ -106,7 +115,7 @@ def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str,
              .where(F.col("page") == F.lit(page))
              .select(hour_of_day("ts").alias("hour")))
     totals = plays.groupBy("hour").applyInPandasWithState(
-        _count_rows, "key int, n bigint", "n bigint", "append", GroupStateTimeout.NoTimeout)
+        _row_counter(), "key int, n bigint", "n bigint", "append", GroupStateTimeout.NoTimeout)
     return (totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))
 
@@ -115,7 +124,7 @@ def start_events_per_user(lines: DataFrame, out: str, checkpoint: str) -> Stream
     """Running valid lines and greatest ts per user id ('' and null are users)."""
     events = ef.typed_events(ef.parse_event_lines(lines)).select("userId", "ts")
     totals = events.groupBy("userId").applyInPandasWithState(
-        _count_rows_and_max, "key string, n bigint, last_ts bigint",
+        _row_counter_with_latest(), "key string, n bigint, last_ts bigint",
         "n bigint, last_ts bigint", "append", GroupStateTimeout.NoTimeout)
     return (totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))
