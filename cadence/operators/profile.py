@@ -21,8 +21,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
     Columns: column, non_null, mean, stddev (sample; null below two values),
     min_value, max_value (numeric columns, as doubles), min_text, max_text
-    (string columns, code point order). Means of integer columns are exact:
-    the sum is taken as a decimal before dividing.
+    (string columns, code point order). Integer columns are summed exactly as
+    decimals before the one rounding to double and the division.
     """
     aggs, rows = [], []
     for i, field in enumerate(df.schema.fields):
@@ -31,7 +31,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
         if isinstance(field.dataType, NumericType):
             exact = c.cast("decimal(38,0)") if field.dataType.typeName() in (
                 "long", "integer", "short", "byte") else c.cast("double")
-            aggs += [(F.sum(exact) / F.count(c)).cast("double").alias(f"mean{i}"),
+            aggs += [(F.sum(exact).cast("double") / F.count(c)).alias(f"mean{i}"),
                      F.stddev_samp(c.cast("double")).alias(f"sd{i}"),
                      F.min(c).cast("double").alias(f"lo{i}"),
                      F.max(c).cast("double").alias(f"hi{i}")]
