@@ -19,19 +19,27 @@ def _col(c: Column | str) -> Column:
 
 
 def lower_text(text: Column | str) -> Column:
-    """Full Unicode lower-case mapping; null stays null, nothing is trimmed."""
-    return F.lower(_col(text))
+    """Full Unicode lower-case mapping, independent of locale; null stays null,
+    nothing is trimmed.
+
+    Plain ``lower`` follows the JVM's default locale for non-ASCII text (a
+    Turkish locale maps ``I`` to a dotless ``ı``). Under the ``UNICODE``
+    collation Spark lower-cases with ICU's root locale instead: ``İ`` becomes
+    ``i`` plus a combining dot, a final sigma becomes ``ς``, ``ß`` stays. The
+    result is collated back to plain binary strings.
+    """
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def tokens(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """Array of word tokens of ``text`` in text order; empty for null text."""
-    lowered = F.coalesce(F.lower(_col(text)), F.lit(""))
+    lowered = F.coalesce(lower_text(text), F.lit(""))
     return F.regexp_extract_all(lowered, F.lit(pattern), F.lit(0))
 
 
 def token_count(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """Number of tokens of ``text`` (int), 0 for null, without building the array."""
-    lowered = F.coalesce(F.lower(_col(text)), F.lit(""))
+    lowered = F.coalesce(lower_text(text), F.lit(""))
     return F.regexp_count(lowered, F.lit(pattern)).cast("int")
 
 
