@@ -52,6 +52,25 @@ GROUP BY 1 ORDER BY 1
 """
 
 
+def songs_per_hour_registered_udf(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs per hour in SQL, with the hour computed by a Python function
+    registered as a SQL function and used as the group key: the extension
+    point for callers' own functions. Equals :func:`songs_per_hour_sql`."""
+    from cadence.operators.udfs import register_sql_function
+
+    def utc_hour(ms):
+        return None if ms is None else (ms // 3_600_000) % 24
+
+    register_sql_function(spark, "utc_hour", utc_hour, "int")
+    return spark.sql(
+        """
+        SELECT utc_hour(ts) AS hour, count(song) AS SongCounts
+        FROM {log} WHERE page = 'NextSong'
+        GROUP BY hour ORDER BY hour
+        """,
+        log=user_log(spark, folder))
+
+
 def hourly_plays_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per UTC hour of day and account tier at the event."""
     return ev.plays_per_hour_by_level(user_log(spark, folder))

@@ -48,6 +48,15 @@ FROM song_log WHERE title IS NOT NULL GROUP BY 1
 """
 
 
+def song_title_lowercase_mapped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title lower-cased by a plain Python function applied batch by
+    batch (``mapInPandas``), the extension point for logic Spark lacks; the
+    result equals :func:`song_title_lowercase`."""
+    from cadence.operators.udfs import map_values
+
+    return map_values(_songs(spark, folder), "title", str.lower, out="title_lower")
+
+
 def lowercase_titles_counting_incorrect(songs: DataFrame, out: str) -> int:
     """Write the lower-cased titles to ``out`` and return the number of
     incorrect title records (null, empty or only white space).
