@@ -133,7 +133,8 @@ def tune_tag_classifier(train: DataFrame, vocab_sizes, reg_params=(0.0,), max_it
     data = train.withColumn("fold", se.fold_column(["Id"], folds, SEED)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv_model = se.cross_validate(pipeline, grid, data, "fold", folds)
+        cv_model = se.cross_validate(pipeline, grid, data, "fold", folds,
+                                     parallelism=min(len(grid), 4))
     finally:
         data.unpersist()
     scores = [({p.name: v for p, v in params.items()}, float(m))
