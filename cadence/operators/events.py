@@ -131,6 +131,18 @@ def user_activity(log: DataFrame) -> DataFrame:
     )
 
 
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per (user, session): events, plays, first and last ts and the span in
+    milliseconds between them. Partially aggregated, so a long session or a
+    heavy user collapses map-side."""
+    return (log.groupBy("userId", "sessionId").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == F.lit(PLAY_PAGE)).alias("plays"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"))
+        .withColumn("duration_ms", F.col("last_ts") - F.col("first_ts")))
+
+
 # ---- pages ------------------------------------------------------------------
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -254,6 +254,19 @@ FROM user_log WHERE {_CLEAN} GROUP BY userId
 """
 
 
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned (user, session): events, plays, first and last ts, duration."""
+    return ev.session_summary(ev.clean_log(user_log(spark, folder)))
+
+
+SESSION_SUMMARY_SQL = f"""
+SELECT userId, sessionId, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       min(ts) AS first_ts, max(ts) AS last_ts, max(ts) - min(ts) AS duration_ms
+FROM user_log WHERE {_CLEAN} GROUP BY userId, sessionId
+"""
+
+
 def enriched_log(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned log with hour, downgraded flag and downgrade phase (not written)."""
     return ev.enrich_log(ev.clean_log(user_log(spark, folder)))
