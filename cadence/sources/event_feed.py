@@ -131,10 +131,13 @@ def _type_pattern(kind: str) -> str:
     return "(?:" + "|".join(names + [_NULL_TYPE]) + ")"
 
 
-# Matches the variant schema of an object whose keys are all exact field names
-# and whose values all have their field's JSON type.
+# Matches the variant schema of the line parsed as the only member ``k`` of an
+# object, when the line is an object whose keys are all exact field names and
+# whose values all have their field's JSON type. Together with the line also
+# parsing inside ``[ ... ]`` it proves the line is that one object and nothing
+# more (see ``json_value``).
 _FIELD = "(?:" + "|".join(f"{re.escape(f.key)}: {_type_pattern(f.kind)}" for f in EVENT_FIELDS) + ")"
-KNOWN_OBJECT_PATTERN = f"^OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>$"
+KNOWN_MEMBER_PATTERN = f"^OBJECT<k: OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>>$"
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -144,19 +147,25 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     column per event field (null on invalid lines). A line is valid when it is
     exactly one JSON object and every field has its JSON type.
 
-    Nearly every line names only exact field names; for those one regular
-    expression over the object's variant schema checks all keys and types at
-    once, and the fields are then read in one pass by ``from_json`` with the
-    declared schema (the regular expression has already proved every value of
-    its declared JSON type, so nothing is coerced). Other lines (unknown keys,
-    field names in another letter case) are read through a map with
+    Nearly every line names only exact field names. For those, one regular
+    expression over the variant schema of the line (parsed as the only member
+    of an object) proves that every key is a field of its JSON type, the
+    second parse inside ``[ ... ]`` proves nothing follows the object, and the
+    fields are read by ``from_json`` with the declared schema (nothing is
+    coerced, the types being proved). Other lines (unknown keys, field names in
+    another letter case, anything malformed) are read through a map with
     case-folded keys.
     """
-    staged = lines.select("line_id", "received_at", "value", json_value("value").alias("_v"))
+    member = F.try_parse_json(F.concat(F.lit('{"k":'), F.col("value"), F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    pattern_ok = F.coalesce(F.schema_of_variant(member).rlike(KNOWN_MEMBER_PATTERN), F.lit(False))
+    # the array parse runs only where the pattern matched (AND short-circuits)
+    fast = pattern_ok & in_array.isNotNull()
+    staged = lines.select("line_id", "received_at", "value", fast.alias("_fast"))
+    # only lines that fail the one-pattern check are parsed again, exactly
+    staged = staged.withColumn("_v", F.when(~F.col("_fast"), json_value("value")))
     schema = F.schema_of_variant(F.col("_v"))
-    staged = staged.select("line_id", "received_at", "value", "_v",
-                           F.coalesce(schema.rlike(KNOWN_OBJECT_PATTERN), F.lit(False)).alias("_fast"),
-                           F.coalesce(schema.startswith("OBJECT<"), F.lit(False)).alias("_object"))
+    staged = staged.withColumn("_object", F.coalesce(schema.startswith("OBJECT<"), F.lit(False)))
     folded = F.when(~F.col("_fast") & F.col("_object"),
                     fold_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")))
     staged = staged.withColumn("_folded", folded)

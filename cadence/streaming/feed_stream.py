@@ -24,16 +24,12 @@ from cadence.sources import event_feed as ef
 FEED_SCHEMA = "line_id bigint, received_at timestamp, value string"
 
 
-def _stream_path(spark: SparkSession, path: str) -> str:
-    """A file stream source needs a folder or a glob; one file becomes a glob
-    matching only itself."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        return f"{parent}/[{name[0]}]{name[1:]}"
-    return path
+def _stream_path(path: str) -> str:
+    """A file stream source needs a folder or a glob, not a single file. The
+    last path component is written as a glob matching only itself, which
+    works for a landing folder and for one file alike."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/[{name[0]}]{name[1:]}"
 
 
 def read_feed_stream(spark: SparkSession, path: str,
@@ -42,7 +38,7 @@ def read_feed_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, path))
+    return reader.parquet(_stream_path(path))
 
 
 def staged_feed(parsed: DataFrame) -> DataFrame:
