@@ -83,7 +83,7 @@ def _row_counter():
         for batch in batches:
             total += len(batch)
         state.update((total,))
-        yield pd.DataFrame({"key": [key[0]], "n": [total]})
+        yield pd.DataFrame({"key": [key[0]], "salt": [key[1]], "n": [total]})
     return count_rows
 
 
@@ -98,38 +98,54 @@ def _row_counter_with_latest():
             if pd.notna(top):
                 latest = int(top) if latest is None else max(latest, int(top))
         state.update((total, latest))
-        yield pd.DataFrame({"key": [key[0]], "n": [total],
+        yield pd.DataFrame({"key": [key[0]], "salt": [key[1]], "n": [total],
                             "last_ts": pd.array([latest], dtype="Int64")})
     return count_rows_and_max
 
 
+def _salt(buckets: int):
+    """A fixed sub-key per feed line, so one hot key's rows are spread over
+    ``buckets`` state groups (and tasks). It depends only on the line id, so a
+    replayed micro-batch puts every line in the same group again."""
+    return F.pmod(F.xxhash64(F.col("line_id")), F.lit(buckets)).cast("int")
+
+
 def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str,
-                         page: str = "NextSong") -> StreamingQuery:
+                         page: str = "NextSong", salt_buckets: int = 16) -> StreamingQuery:
     """Running plays per UTC hour of day over valid lines; each micro-batch
-    appends the new totals of the hours it touched."""
+    appends the new totals of the (hour, salt) groups it touched. With only 24
+    hours, the salt is what lets more than 24 tasks share the work."""
     plays = (ef.typed_events(ef.parse_event_lines(lines))
              .where(F.col("page") == F.lit(page))
-             .select(hour_of_day("ts").alias("hour")))
-    totals = plays.groupBy("hour").applyInPandasWithState(
-        _row_counter(), "key int, n bigint", "n bigint", "append", GroupStateTimeout.NoTimeout)
+             .select(hour_of_day("ts").alias("hour"), _salt(salt_buckets).alias("salt")))
+    totals = plays.groupBy("hour", "salt").applyInPandasWithState(
+        _row_counter(), "key int, salt int, n bigint", "n bigint", "append",
+        GroupStateTimeout.NoTimeout)
     return (totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))
 
 
-def start_events_per_user(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Running valid lines and greatest ts per user id ('' and null are users)."""
-    events = ef.typed_events(ef.parse_event_lines(lines)).select("userId", "ts")
-    totals = events.groupBy("userId").applyInPandasWithState(
-        _row_counter_with_latest(), "key string, n bigint, last_ts bigint",
+def start_events_per_user(lines: DataFrame, out: str, checkpoint: str,
+                          salt_buckets: int = 4) -> StreamingQuery:
+    """Running valid lines and greatest ts per user id ('' and null are users).
+    Each user is split over ``salt_buckets`` state groups, so a user sending a
+    third of the feed is counted by as many tasks."""
+    events = ef.typed_events(ef.parse_event_lines(lines)).select(
+        "userId", "ts", _salt(salt_buckets).alias("salt"))
+    totals = events.groupBy("userId", "salt").applyInPandasWithState(
+        _row_counter_with_latest(), "key string, salt int, n bigint, last_ts bigint",
         "n bigint, last_ts bigint", "append", GroupStateTimeout.NoTimeout)
     return (totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out))
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The final total per key from the appended running totals (counts only
-    grow, so the largest total of a key is its latest)."""
+    """The final total per key from the appended running totals: the latest
+    total of each (key, salt) group is its largest, as counts only grow, and a
+    key's total is the sum over its salt groups (its latest ts the greatest)."""
     table = spark.read.parquet(out)
-    others = [c for c in table.columns if c not in ("key", "n")]
-    aggs = [F.max("n").alias("n")] + [F.max(c).alias(c) for c in others]
-    return table.groupBy("key").agg(*aggs)
+    others = [c for c in table.columns if c not in ("key", "salt", "n")]
+    per_group = table.groupBy("key", "salt").agg(
+        F.max("n").alias("n"), *[F.max(c).alias(c) for c in others])
+    return per_group.groupBy("key").agg(
+        F.sum("n").alias("n"), *[F.max(c).alias(c) for c in others])
