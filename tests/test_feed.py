@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cadence.functions.time import hour_of_day
@@ -194,3 +195,31 @@ def test_stream_jobs_survive_restart(spark):
     want_users = {r.userId: (r.n, r.t) for r in expected.groupBy("userId")
                   .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("t")).collect()}
     assert users == want_users
+
+
+# ---- generated lines -------------------------------------------------------------
+
+_KEYS = [f.key for f in ef.EVENT_FIELDS] + ["extra", "USERID", "Ts", "page ", "k"]
+_SCALARS = st.one_of(
+    st.none(), st.booleans(), st.integers(-2 ** 70, 2 ** 70),
+    st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=8))
+_VALUES = st.one_of(_SCALARS, st.lists(_SCALARS, max_size=2),
+                    st.dictionaries(st.text(max_size=3), _SCALARS, max_size=2))
+_OBJECTS = st.dictionaries(st.sampled_from(_KEYS), _VALUES, max_size=6)
+_TAILS = st.sampled_from(["", " ", "}", "]", ",", ', "x": 1', "}]", "]}", " x", "{}", ", 2",
+                          '}, {"k": 1', "\n"])
+
+
+@st.composite
+def _line(draw):
+    text = json.dumps(draw(_OBJECTS), ensure_ascii=draw(st.booleans()))
+    return text + draw(_TAILS)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_line(), min_size=50, max_size=120))
+def test_generated_lines_follow_the_rules(spark, lines):
+    # generated lines for the test: random objects, key cases and trailing text
+    rows = [(i, dt.datetime(2026, 9, 1), v) for i, v in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, value string")
+    _compare(ef.parse_event_lines(df).collect())
