@@ -104,18 +104,30 @@ def tag_logistic_regression(spark: SparkSession, folder: str, vocab_size: int =
     counts_model = vectorizer.fit(all_docs)
     idf_model = idf.fit(counts_model.transform(all_docs))
     train = idf_model.transform(counts_model.transform(tagged)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = fresh_folder(spark, "tag-logistic-regression")
     try:
         model = lr.fit(train)
-        scored = model.transform(train).select("Id", "label", "prediction")
-        out = fresh_folder(spark, "tag-logistic-regression")
-        scored.write.parquet(out)
+        model.transform(train).select("Id", "label", "prediction").write.parquet(f"{out}/predictions")
     finally:
         train.unpersist()
-    summary = model.summary
-    log.info("coefficients %dx%d, intercepts %s, training accuracy %.4f",
-             model.coefficientMatrix.numRows, model.coefficientMatrix.numCols,
-             list(model.interceptVector), summary.accuracy)
-    return spark.read.parquet(out)
+    write_weights(spark, model, counts_model.vocabulary, out)
+    log.info("coefficients %dx%d and intercepts in %s; training accuracy %.4f",
+             model.coefficientMatrix.numRows, model.coefficientMatrix.numCols, out,
+             model.summary.accuracy)
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def write_weights(spark: SparkSession, model, vocabulary: list[str], out: str) -> None:
+    """Write a fitted classifier's weights as tables: ``out/coefficients``
+    (label, term, weight; non-zero weights only) and ``out/intercepts`` (label,
+    intercept). Their size is classes x vocabulary terms, a model size."""
+    matrix = model.coefficientMatrix.toArray()
+    rows = [(float(c), vocabulary[j], float(w)) for c, row in enumerate(matrix)
+            for j, w in enumerate(row) if w != 0.0]
+    spark.createDataFrame(rows, "label double, term string, weight double") \
+        .write.parquet(f"{out}/coefficients")
+    spark.createDataFrame([(float(c), float(b)) for c, b in enumerate(model.interceptVector)],
+                          "label double, intercept double").write.parquet(f"{out}/intercepts")
 
 
 def _grid(vectorizer, lr, vocab_sizes, reg_params=(0.0,), max_iters=(10,)):

@@ -20,9 +20,9 @@ TABLES = ("user_log", "event_lines", "questions", "song_log")
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="cadence-tests-")
     session = build_session("local[4]", "cadence-tests", shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(scratch)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cadence-tests-"))
     yield session
     session.stop()
 
