@@ -139,6 +139,17 @@ def start_events_per_user(lines: DataFrame, out: str, checkpoint: str,
             .trigger(availableNow=True).start(out))
 
 
+def compact_totals(spark: SparkSession, out: str, dest: str) -> None:
+    """Maintenance: write only the latest total of every (key, salt) group of
+    the running totals in ``out`` to the new folder ``dest``. Readers can use
+    ``dest`` in place of ``out`` for everything up to now; the stream keeps
+    appending to ``out``."""
+    table = spark.read.parquet(out)
+    others = [c for c in table.columns if c not in ("key", "salt", "n")]
+    (table.groupBy("key", "salt").agg(F.max("n").alias("n"), *[F.max(c).alias(c) for c in others])
+     .write.mode("errorifexists").parquet(dest))
+
+
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
     """The final total per key from the appended running totals: the latest
     total of each (key, salt) group is its largest, as counts only grow, and a

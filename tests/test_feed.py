@@ -191,6 +191,9 @@ def test_stream_jobs_survive_restart(spark):
     want = {r.hour: r.n for r in expected.where(F.col("page") == "NextSong")
             .groupBy(hour_of_day("ts").alias("hour")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert plays == want
+    fs.compact_totals(spark, f"{out}/plays", f"{out}/plays-compact")
+    compact = {r.key: r.n for r in fs.latest_totals(spark, f"{out}/plays-compact").collect()}
+    assert compact == want
     users = {r.key: (r.n, r.last_ts) for r in fs.latest_totals(spark, f"{out}/users").collect()}
     want_users = {r.userId: (r.n, r.t) for r in expected.groupBy("userId")
                   .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("t")).collect()}
