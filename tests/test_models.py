@@ -139,3 +139,15 @@ def test_cross_validation_agrees_with_a_manual_loop(spark):
         preds = fitted.transform(train.where(F.col("fold") == k))
         manual.append(se.weighted_f1_evaluator().evaluate(preds))
     assert scores[0][1] == pytest.approx(sum(manual) / 3, abs=1e-9)
+
+
+def test_train_eval_scores_only_test_rows(spark):
+    folder = data_dir("sf0.01")
+    scored = M.tag_classifier_train_eval(spark, folder).collect()
+    tagged, _ = M._tagged(spark, folder)
+    parts = se.assign_split(tagged, [60, 20, 20], ["train", "test", "validation"], 42)
+    test_ids = sorted(r.Id for r in parts.where(F.col("split") == "test").collect())
+    train_labels = {r.label for r in parts.where(F.col("split") == "train").collect()}
+    assert sorted(r.Id for r in scored) == test_ids
+    assert {r.prediction for r in scored} <= train_labels
+    assert sum(r.label == r.prediction for r in scored) / len(scored) >= 0.8
