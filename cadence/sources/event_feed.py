@@ -65,10 +65,6 @@ EVENT_COLUMNS = ["line_id", "received_at"] + [f.column for f in EVENT_FIELDS]
 DECLARED_SCHEMA = ", ".join(f"{f.key} {SPARK_TYPE[f.kind]}" for f in EVENT_FIELDS)
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def json_value(value: Column | str = "value") -> Column:
     """The line as a variant, or null unless it is exactly one JSON value.
 
