@@ -8,7 +8,6 @@ shared file system named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,9 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing path under :func:`checkpoint_root` for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in root:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    """A new, not yet existing path under :func:`checkpoint_root` for one run.
+
+    Nothing is created here: Spark's writers create the folder on the shared
+    file system when they write into it.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
