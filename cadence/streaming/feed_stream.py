@@ -111,7 +111,8 @@ def _salt(buckets: int):
 
 
 def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str,
-                         page: str = "NextSong", salt_buckets: int = 16) -> StreamingQuery:
+                         page: str = "NextSong", salt_buckets: int = 16,
+                         available_now: bool = True) -> StreamingQuery:
     """Running plays per UTC hour of day over valid lines; each micro-batch
     appends the new totals of the (hour, salt) groups it touched. With only 24
     hours, the salt is what lets more than 24 tasks share the work."""
@@ -121,12 +122,11 @@ def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str,
     totals = plays.groupBy("hour", "salt").applyInPandasWithState(
         _row_counter(), "key int, salt int, n bigint", "n bigint", "append",
         GroupStateTimeout.NoTimeout)
-    return (totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out))
+    return _start_file_sink(totals, out, checkpoint, available_now)
 
 
 def start_events_per_user(lines: DataFrame, out: str, checkpoint: str,
-                          salt_buckets: int = 4) -> StreamingQuery:
+                          salt_buckets: int = 4, available_now: bool = True) -> StreamingQuery:
     """Running valid lines and greatest ts per user id ('' and null are users).
     Each user is split over ``salt_buckets`` state groups, so a user sending a
     third of the feed is counted by as many tasks."""
@@ -135,8 +135,14 @@ def start_events_per_user(lines: DataFrame, out: str, checkpoint: str,
     totals = events.groupBy("userId", "salt").applyInPandasWithState(
         _row_counter_with_latest(), "key string, salt int, n bigint, last_ts bigint",
         "n bigint, last_ts bigint", "append", GroupStateTimeout.NoTimeout)
-    return (totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out))
+    return _start_file_sink(totals, out, checkpoint, available_now)
+
+
+def _start_file_sink(totals: DataFrame, out: str, checkpoint: str,
+                     available_now: bool) -> StreamingQuery:
+    writer = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(out)
 
 
 def compact_totals(spark: SparkSession, out: str, dest: str) -> None:
@@ -160,3 +166,34 @@ def latest_totals(spark: SparkSession, out: str) -> DataFrame:
         F.max("n").alias("n"), *[F.max(c).alias(c) for c in others])
     return per_group.groupBy("key").agg(
         F.sum("n").alias("n"), *[F.max(c).alias(c) for c in others])
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the feed ingest (and optionally the running counts) as a
+    long-running stream, or once over what has arrived with ``--once``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Ingest the JSON event feed as a stream.")
+    parser.add_argument("--feed", required=True, help="landing folder of feed Parquet files")
+    parser.add_argument("--out", required=True, help="folder for tables and checkpoints")
+    parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    parser.add_argument("--counts", action="store_true", help="also keep the running counts")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("cadence-feed-stream").getOrCreate()
+    queries = [start_ingest(read_feed_stream(spark, args.feed, args.max_files_per_trigger),
+                            f"{args.out}/events", f"{args.out}/checkpoints/events",
+                            available_now=args.once)]
+    if args.counts:
+        for name, start in (("plays_per_hour", start_plays_per_hour),
+                            ("events_per_user", start_events_per_user)):
+            queries.append(start(read_feed_stream(spark, args.feed, args.max_files_per_trigger),
+                                 f"{args.out}/{name}", f"{args.out}/checkpoints/{name}",
+                                 available_now=args.once))
+    for query in queries:
+        query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
