@@ -14,7 +14,7 @@ from pyspark.storagelevel import StorageLevel
 from cadence.operators import features as fe
 from cadence.operators import models as mo
 from cadence.operators import selection as se
-from cadence.plans.question_jobs import TAG_INDEX_SQL, _TITLE_BODY, _PARAGRAPHS
+from cadence.plans.question_jobs import PARAGRAPHS_EXPR, TAG_INDEX_SQL, TITLE_BODY_COUNT_EXPR
 from cadence.session import fresh_folder
 from cadence.sources.tables import questions
 
@@ -33,7 +33,8 @@ def paragraph_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PARAGRAPH_REGRESSION_SQL = f"""
-WITH f AS (SELECT {_TITLE_BODY}::DOUBLE AS x, {_PARAGRAPHS}::DOUBLE AS y FROM questions),
+WITH f AS (SELECT {TITLE_BODY_COUNT_EXPR}::DOUBLE AS x, {PARAGRAPHS_EXPR}::DOUBLE AS y
+           FROM questions),
      s AS (SELECT sum(x * y) / sum(x * x) AS slope FROM f)
 SELECT slope, 0.0 AS intercept,
        1 - sum((y - slope * x) * (y - slope * x)) / nullif(sum(y * y), 0) AS r2
@@ -94,9 +95,10 @@ FROM c
 
 def tag_logistic_regression(spark: SparkSession, folder: str, vocab_size: int = 1000) -> DataFrame:
     """Multinomial logistic regression of tag on TF-IDF body features (10
-    iterations, no regularisation); returns training predictions and logs the
-    coefficient matrix shape, intercepts and training accuracy."""
-    tagged, labels = _tagged(spark, folder)
+    iterations, no regularisation; binomial for two tags). Returns the training
+    predictions; writes the coefficient matrix and intercepts beside them and
+    logs the training accuracy."""
+    tagged, _ = _tagged(spark, folder)
     all_docs = fe.with_tokens(questions(spark, folder))
     pipeline, _, _ = mo.tag_classifier(vocab_size=vocab_size)
     vectorizer, idf, lr = pipeline.getStages()

@@ -36,6 +36,11 @@ _TITLE_BODY = (f"CAST(len(regexp_extract_all({_duck_lower(_TITLE_BODY_TEXT)}, "
                "'[A-Za-z0-9_]+')) AS INTEGER)")
 
 
+# DuckDB expressions for the counts, shared with the model jobs' reference SQL.
+TITLE_BODY_COUNT_EXPR = _TITLE_BODY
+PARAGRAPHS_EXPR = _PARAGRAPHS
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return fe.with_text_features(questions(spark, folder))
 
