@@ -4,7 +4,9 @@ and the tag classifier pipeline (top-terms counts, IDF, logistic regression).
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline
+import threading
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
@@ -12,6 +14,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.storagelevel import StorageLevel
 
 from cadence.operators.features import top_terms
 
@@ -106,3 +109,95 @@ def tag_classifier(vocab_size: int = 1000, reg_param: float = 0.0, max_iter: int
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
                             regParam=reg_param, elasticNetParam=0.0, family="auto")
     return Pipeline(stages=[vectorizer, idf, lr]), vectorizer, lr
+
+
+class TagClassifier(Estimator):
+    """The tag classifier as one estimator: top-terms counts, IDF weights and
+    multinomial logistic regression (elastic-net mixing 0), fitted on a
+    ``words`` array column and a ``label`` column; the fitted model is a
+    ``PipelineModel`` of the three JVM stages.
+
+    For tuning, :meth:`fitMultiple` fits the vocabulary and IDF once per
+    distinct vocabulary size and reuses the weighted features (persisted while
+    needed) for every regularisation and iteration setting, instead of
+    refitting them for each candidate.
+    """
+
+    vocabSize = Param(Params._dummy(), "vocabSize", "number of most frequent terms kept",
+                      typeConverter=TypeConverters.toInt)
+    regParam = Param(Params._dummy(), "regParam", "regularisation strength",
+                     typeConverter=TypeConverters.toFloat)
+    maxIter = Param(Params._dummy(), "maxIter", "iterations of the optimiser",
+                    typeConverter=TypeConverters.toInt)
+
+    def __init__(self, wordsCol: str = "words", labelCol: str = "label", vocabSize: int = 1000,
+                 regParam: float = 0.0, maxIter: int = 10):
+        super().__init__()
+        self.words, self.label = wordsCol, labelCol
+        self._setDefault(vocabSize=1000, regParam=0.0, maxIter=10)
+        self._set(vocabSize=vocabSize, regParam=regParam, maxIter=maxIter)
+
+    def _featurize(self, dataset: DataFrame, vocab_size: int):
+        counts = TopTermsVectorizer(inputCol=self.words, outputCol="tf",
+                                    vocabSize=vocab_size).fit(dataset)
+        idf = IDF(inputCol="tf", outputCol="features").fit(counts.transform(dataset))
+        return counts, idf
+
+    def _regression(self, reg_param: float, max_iter: int) -> LogisticRegression:
+        return LogisticRegression(featuresCol="features", labelCol=self.label, maxIter=max_iter,
+                                  regParam=reg_param, elasticNetParam=0.0, family="auto")
+
+    def _fit(self, dataset: DataFrame):
+        counts, idf = self._featurize(dataset, self.getOrDefault(self.vocabSize))
+        features = idf.transform(counts.transform(dataset))
+        lr = self._regression(self.getOrDefault(self.regParam),
+                              self.getOrDefault(self.maxIter)).fit(features)
+        return PipelineModel(stages=[counts, idf, lr])
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps):
+        candidates = [self.copy(p) for p in paramMaps]
+        sizes = [c.getOrDefault(c.vocabSize) for c in candidates]
+        lock = threading.Lock()
+        size_locks = {s: threading.Lock() for s in set(sizes)}
+        remaining = {s: sizes.count(s) for s in set(sizes)}
+        shared = {}
+
+        def fit_one(index: int):
+            size = sizes[index]
+            with size_locks[size]:
+                if size not in shared:
+                    counts, idf = self._featurize(dataset, size)
+                    features = idf.transform(counts.transform(dataset)) \
+                        .persist(StorageLevel.MEMORY_AND_DISK)
+                    shared[size] = (counts, idf, features)
+            counts, idf, features = shared[size]
+            c = candidates[index]
+            lr = self._regression(c.getOrDefault(c.regParam),
+                                  c.getOrDefault(c.maxIter)).fit(features)
+            with lock:
+                remaining[size] -= 1
+                if remaining[size] == 0:
+                    features.unpersist()
+            return index, PipelineModel(stages=[counts, idf, lr])
+
+        return _Fits(fit_one, len(candidates))
+
+
+class _Fits:
+    """Thread-safe iterator over candidate fits: each ``next`` takes the next
+    index under a lock and fits it, so tuning threads share the work."""
+
+    def __init__(self, fit_one, count: int):
+        self.fit_one, self.count, self.next_index = fit_one, count, 0
+        self.lock = threading.Lock()
+
+    def __iter__(self):
+        return self
+
+    def __next__(self):
+        with self.lock:
+            index = self.next_index
+            if index >= self.count:
+                raise StopIteration
+            self.next_index += 1
+        return self.fit_one(index)

@@ -132,9 +132,10 @@ def write_weights(spark: SparkSession, model, vocabulary: list[str], out: str) -
                           "label double, intercept double").write.parquet(f"{out}/intercepts")
 
 
-def _grid(vectorizer, lr, vocab_sizes, reg_params=(0.0,), max_iters=(10,)):
-    return (ParamGridBuilder().addGrid(vectorizer.vocabSize, list(vocab_sizes))
-            .addGrid(lr.regParam, list(reg_params)).addGrid(lr.maxIter, list(max_iters)).build())
+def _grid(classifier, vocab_sizes, reg_params=(0.0,), max_iters=(10,)):
+    return (ParamGridBuilder().addGrid(classifier.vocabSize, list(vocab_sizes))
+            .addGrid(classifier.regParam, list(reg_params))
+            .addGrid(classifier.maxIter, list(max_iters)).build())
 
 
 def tune_tag_classifier(train: DataFrame, vocab_sizes, reg_params=(0.0,), max_iters=(10,),
@@ -142,12 +143,12 @@ def tune_tag_classifier(train: DataFrame, vocab_sizes, reg_params=(0.0,), max_it
     """Cross-validate the tag classifier over the grid on ``train`` (weighted
     F1) and refit the best candidate on all of it. Returns the tuned model and
     a list of (candidate params, mean score)."""
-    pipeline, vectorizer, lr = mo.tag_classifier()
-    grid = _grid(vectorizer, lr, vocab_sizes, reg_params, max_iters)
+    classifier = mo.TagClassifier()
+    grid = _grid(classifier, vocab_sizes, reg_params, max_iters)
     data = train.withColumn("fold", se.fold_column(["Id"], folds, SEED)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv_model = se.cross_validate(pipeline, grid, data, "fold", folds,
+        cv_model = se.cross_validate(classifier, grid, data, "fold", folds,
                                      parallelism=min(len(grid), 4))
     finally:
         data.unpersist()
