@@ -172,12 +172,14 @@ class TagClassifier(Estimator):
                     shared[size] = (counts, idf, features)
             counts, idf, features = shared[size]
             c = candidates[index]
-            lr = self._regression(c.getOrDefault(c.regParam),
-                                  c.getOrDefault(c.maxIter)).fit(features)
-            with lock:
-                remaining[size] -= 1
-                if remaining[size] == 0:
-                    features.unpersist()
+            try:
+                lr = self._regression(c.getOrDefault(c.regParam),
+                                      c.getOrDefault(c.maxIter)).fit(features)
+            finally:
+                with lock:
+                    remaining[size] -= 1
+                    if remaining[size] == 0:
+                        features.unpersist()
             return index, PipelineModel(stages=[counts, idf, lr])
 
         return _Fits(fit_one, len(candidates))
