@@ -268,6 +268,23 @@ FROM user_log WHERE {_CLEAN} GROUP BY userId, sessionId
 """
 
 
+def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned user: whether the account was cancelled, and the latest tier."""
+    return ev.churn_labels(ev.clean_log(user_log(spark, folder)))
+
+
+CHURNED_USERS_SQL = f"""
+WITH c AS (SELECT * FROM user_log WHERE {_CLEAN}),
+     last AS (SELECT userId, max(ts) AS last_ts FROM c GROUP BY userId)
+SELECT c.userId,
+       coalesce(bool_or(c.page = 'Cancellation Confirmation'), false) AS churned,
+       max(CASE WHEN c.ts = last.last_ts THEN c.level END) AS last_level,
+       last.last_ts
+FROM c JOIN last ON c.userId = last.userId
+GROUP BY c.userId, last.last_ts
+"""
+
+
 def enriched_log(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned log with hour, downgraded flag and downgrade phase (not written)."""
     return ev.enrich_log(ev.clean_log(user_log(spark, folder)))
