@@ -21,6 +21,7 @@ LOG_OPERATORS = {
     "unvisited_pages": ev.unvisited_pages,
     "enrich_log": lambda df: ev.enrich_log(ev.clean_log(df)),
     "session_summary": lambda df: ev.session_summary(ev.clean_log(df)),
+    "churn_labels": lambda df: ev.churn_labels(ev.clean_log(df)),
 }
 
 
@@ -44,6 +45,11 @@ def test_text_operators_ignore_partitioning(spark, name):
     assert rows_of(op(docs.coalesce(1))) == rows_of(op(docs.repartition(7)))
 
 
+def test_churn_labels_need_no_window(spark):
+    plan = J.churned_users(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_feed_parsing_ignores_partitioning(spark):
     lines = event_lines(spark, data_dir("odd"))
     one = rows_of(ef.parse_event_lines(lines.coalesce(1)))
@@ -58,7 +64,8 @@ PLAIN_JOBS = [
     (J, "unvisited_pages_empty_user"), (J, "top_artist"), (J, "top_artists_k"),
     (J, "cleaning_row_counts"), (J, "distinct_pages"), (J, "distinct_clean_users"),
     (J, "user_events"), (J, "downgrade_events"), (J, "user_activity_summary"),
-    (J, "session_summary"), (J, "user_phase_summary"), (J, "user_phase_timeline"),
+    (J, "session_summary"), (J, "churned_users"), (J, "user_phase_summary"),
+    (J, "user_phase_timeline"),
     (J, "event_log_describe"), (Q, "question_tokens"), (Q, "question_word_counts"),
     (Q, "question_markup_counts"), (Q, "title_body_word_count"), (Q, "tag_index"),
     (Q, "tag_text_stats"), (Q, "word_count_ratio"), (Q, "word_count_mean_stddev"),
