@@ -226,3 +226,14 @@ def test_generated_lines_follow_the_rules(spark, lines):
     rows = [(i, dt.datetime(2026, 9, 1), v) for i, v in enumerate(lines)]
     df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, value string")
     _compare(ef.parse_event_lines(df).collect())
+
+
+def test_stream_entry_point_runs_once(spark):
+    out = tempfile.mkdtemp(prefix="feed-cli-") + "/run"
+    feed = f"{data_dir('sf0.001')}/event_lines.parquet"
+    assert fs.main(["--feed", feed, "--out", out, "--once", "--counts"]) == 0
+    typed, _ = fs.read_ingested(spark, f"{out}/events")
+    expected = ef.typed_events(ef.parse_event_lines(FJ.event_lines(spark, data_dir("sf0.001"))))
+    assert typed.count() == expected.count()
+    users = fs.latest_totals(spark, f"{out}/events_per_user")
+    assert users.agg(F.sum("n")).first()[0] == expected.count()
