@@ -110,9 +110,10 @@ def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:
     (known.join(first, "payload_sha256").withColumn("record_type", F.when(again, "revisit").otherwise("response"))
      .select(_head(captured).alias("head"), "payload_sha256").write.parquet(f"{folder}/records"))
     # Joined by page, so that a payload which many pages share does not gather in one task.
-    full = pages.select(F.col("page_id").alias("first_id"), digest, F.encode(payload, "utf-8").alias("payload"))
-    same = full["first_id"].eqNullSafe(first["first_id"]) & (full["payload_sha256"] == first["payload_sha256"])
-    (full.join(first, same, "left_semi").dropDuplicates(["first_id", "payload_sha256"])
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
+    full = pages.select(page, digest, F.encode(payload, "utf-8").alias("payload"))
+    kept = first.select(F.col("first_id").alias("page_id"), "payload_sha256").select(page, "payload_sha256")
+    (full.join(kept, ["page", "payload_sha256"], "left_semi").dropDuplicates(["page", "payload_sha256"])
      .select("payload_sha256", "payload").write.parquet(f"{folder}/payloads"))
 
 
