@@ -127,8 +127,9 @@ class Encoder:
         self.vocabulary, self.trie = vocabulary, trie
         self.unknown = min(s for s in vocabulary.scores if s > -math.inf) - PENALTY
         self.known: dict[str, bytes] = {}
-        self.arrays = tuple(np.array(a, np.int64) for a in (trie.base, trie.check, trie.piece))
+        self.arrays = tuple(np.array(a, np.int32) for a in (trie.base, trie.check, trie.piece))
         self.scores = np.array(vocabulary.scores)
+        self.lengths = np.array([len(t) for t in vocabulary.texts])
 
     def best_pieces(self, data: bytes) -> list[int]:
         """Ids of the pieces of UTF-8 text with the highest sum of scores."""
@@ -167,32 +168,33 @@ class Encoder:
         data = [w.encode() for w in words]
         lengths = np.array([len(d) for d in data])
         n, width = len(data), int(lengths.max())
-        codes = np.frombuffer(b"".join(d.ljust(width, b"\0") for d in data), np.uint8).reshape(n, width).astype(np.int64)
-        codes[np.arange(width) >= lengths[:, None]] = 256  # leads nowhere
-        best = np.full((n, width + 1), -np.inf)
-        best[:, 0] = 0.0
-        start_of, piece_of = np.zeros((n, width + 1), np.int64), np.full((n, width + 1), -1)
+        codes = np.frombuffer(b"".join(d.ljust(width, b"\0") for d in data), np.uint8).reshape(n, width).T + np.int32(1)
+        codes[np.arange(width)[:, None] >= lengths] = 257  # leads nowhere
+        best = np.full((width + 1, n), -np.inf)  # by place, then word
+        best[0] = 0.0
+        piece_of = np.full((width + 1, n), -1, np.int32)
         for start in range(width):
-            rows = np.flatnonzero(best[:, start] > -np.inf)
-            state = np.zeros(len(rows), np.int64)
+            rows = np.flatnonzero(best[start] > -np.inf)
+            state, here = np.zeros(len(rows), np.int32), best[start].take(rows)
             for end in range(start + 1, width + 1):
-                step = base[state] + codes[rows, end - 1] + 1
-                leads = check[step] == state
-                rows, state = rows[leads], step[leads]
-                if not len(rows):
+                step = base.take(state) + codes[end - 1].take(rows)
+                leads = np.flatnonzero(check.take(step) == state)
+                if not len(leads):
                     break
-                found = piece[state]
-                total = best[rows, start] + self.scores[found]
-                better = (found >= 0) & (total > best[rows, end])
-                at = rows[better]
-                best[at, end], start_of[at, end], piece_of[at, end] = total[better], start, found[better]
+                rows, state, here = rows.take(leads), step.take(leads), here.take(leads)
+                found = piece.take(state)
+                total = here + self.scores.take(found)
+                better = np.flatnonzero((found >= 0) & (total > best[end].take(rows)))
+                at = rows.take(better)
+                best[end][at], piece_of[end][at] = total.take(better), found.take(better)
         ids, place, used = np.zeros((n, width), np.int32), lengths.copy(), np.zeros(n, np.int64)
-        rows = np.flatnonzero(best[np.arange(n), lengths] > -np.inf)
+        rows = np.flatnonzero(best[lengths, np.arange(n)] > -np.inf)
         whole = set(rows.tolist())
         while len(rows):
             used[rows] += 1
-            ids[rows, width - used[rows]] = piece_of[rows, place[rows]]
-            place[rows] = start_of[rows, place[rows]]
+            last = piece_of[place[rows], rows]
+            ids[rows, width - used[rows]] = last
+            place[rows] -= self.lengths[last]
             rows = rows[place[rows] > 0]
         for row, word in enumerate(words):
             self.known[word] = ids[row, width - used[row]:].tobytes() if row in whole else self._pack(data[row])
@@ -238,10 +240,15 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = texts.value
-        for batch in batches:
-            rows = [b"".join([spelled[i] for i in ids or ()]).removeprefix(b" ").decode(errors="replace")
-                    for ids in batch.column("pieces").to_pylist()]
+        spelled = pa.array(texts.value, pa.binary())
+        for batch in (b.slice(i, CHUNK) for b in batches for i in range(0, b.num_rows, CHUNK)):
+            pieces = batch.column("pieces")
+            bounds = np.cumsum([0, *pieces.value_lengths().fill_null(0).to_pylist()])
+            parts = spelled.take(pieces.flatten())
+            offsets = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1) if len(parts) else np.zeros(1, np.int32)
+            joined, ends = parts.buffers()[2], offsets[bounds].tolist()
+            rows = [joined[a:b].to_pybytes().removeprefix(b" ").decode(errors="replace") if b > a else ""
+                    for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.string())], names=[*names, "text"])
 
     return encoded.mapInArrow(decode, f"{schema}, text string")
