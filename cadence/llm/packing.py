@@ -184,6 +184,7 @@ class Plan:
 def make_plan(histogram: dict[int, int], size: int, rounds: int = 40, rest: int = 20_000) -> Plan:
     """Plan sequences for so many pieces of each length.
 
+    Only configurations that fill a sequence are taken from the linear program.
     Best fit packs at most about ``rest`` pieces at a time: of a longer rest it packs a
     part in which all counts are divided by one number, and repeats that so many times.
     """
@@ -195,7 +196,7 @@ def make_plan(histogram: dict[int, int], size: int, rounds: int = 40, rest: int
     for lengths, amount in sorted(configurations(left, rounds).items(), key=lambda c: (-sum(c[0]), -c[1], c[0])):
         chosen = Counter(lengths)
         copies = min([int(amount), *(int(left[length]) // times for length, times in chosen.items())])
-        if copies > 0:
+        if copies > 0 and sum(lengths) >= 0.998 * size:
             groups.append((chosen, copies))
             for length, times in chosen.items():
                 left[length] -= copies * times

@@ -191,6 +191,17 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """The row with the smallest id of every component, with all its columns.
+
+    Ids name the rows here: rows that share an id stay or go together.
+    """
+    root = F.col(id_col).eqNullSafe(F.col("component_id"))
+    kept = similar_texts(docs, id_col, text_col, width, percent).where(root).select(F.col(id_col)).distinct()
+    return docs.join(kept, docs[id_col].eqNullSafe(kept[id_col]), "left_semi")
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_texts(read_table(spark, folder, "documents"), width=3, percent=90)
