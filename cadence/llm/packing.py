@@ -111,8 +111,9 @@ def configurations(counts: np.ndarray, rounds: int, share: float = 0.5, rate: fl
     sequences, which together cover no length more often than it occurs. In each round
     every length that is left, longest first, is joined by the pieces that the
     knapsack finds worth most in the room beside it, for a share of what is left of them
-    all. Prices follow length, times a weight that falls exponentially with the part of
-    a length already covered, so that lengths which lag behind are taken first.
+    all. Prices grow a little faster than length, since long pieces are the harder to place,
+    times a weight that falls exponentially with the part of a length already covered, so
+    that lengths which lag behind are taken first.
     """
     size = len(counts) - 1
     left, used = counts.astype(float), defaultdict(float)
@@ -121,7 +122,7 @@ def configurations(counts: np.ndarray, rounds: int, share: float = 0.5, rate: fl
         if not len(lengths):
             break
         prices = np.zeros(size + 1)
-        prices[lengths] = lengths * (1 + 0.01 * np.exp(-rate * (1 - left[lengths] / counts[lengths])))
+        prices[lengths] = lengths * (1 + 0.3 * lengths / size + 0.01 * np.exp(-rate * (1 - left[lengths] / counts[lengths])))
         _, last = fill(prices)
         for length in lengths.tolist():
             chosen, room = [length], size - length

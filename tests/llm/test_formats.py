@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cadence.llm.chat_format import CONTROL, escape, format_chats, read_back, unescape
-from cadence.llm.packing import cut_texts, make_plan, pack
+from cadence.llm.packing import best_fit, cut_texts, make_plan, pack
 from cadence.llm.pieces import Encoder, Trie, Vocabulary, decode_texts, encode_texts
 from cadence.llm.secrets import find_secrets, list_secrets, redact
 from cadence.llm.web_archive import ARCHIVED_PAGES_SQL, Archive, archive_pages, read_pages, write_archive
@@ -89,12 +89,13 @@ def test_pieces_of_texts_are_packed_whole(spark):
     assert pack(cut_texts(docs.limit(0), VOCABULARY, size), size).count() == 0
 
 
-def test_plans_come_close_to_full_sequences():
+def test_plans_need_hardly_more_sequences_than_best_fit_of_single_pieces():
     rng = random.Random(3)
+    counts = np.array([0] + [rng.randint(0, 9) for _ in range(256)])
+    plain = len(best_fit(counts))
     for times in (1, 1000):
-        histogram = {length: times * rng.randint(0, 9) for length in range(1, 257)}
-        plan = make_plan(histogram, 256)
-        assert plan.n_sequences <= 1.01 * sum(k * v for k, v in histogram.items()) / 256 + 1
+        plan = make_plan({length: times * int(n) for length, n in enumerate(counts) if n}, 256)
+        assert plan.n_sequences <= times * plain + 1
 
 
 @cache
