@@ -10,6 +10,11 @@ two sets differ in k shingles, some part holds at most one difference, and two o
 are equal. Signatures of all such pairs of thirds therefore find every link. A set
 signs for its own band of sizes and for the next.
 
+From a similarity of 90 percent this finds every link. Below, parts hold few shingles, and
+a signature of hardly any would make nearly all texts candidates. Then small sets are cut into
+longer parts of six, of which three sign, and signatures of under five shingles are
+left out. A pair is missed only if all its common signatures, usually dozens, are so short.
+
 Sets with a common signature are candidates. Their groups are joined into families,
 within which sets are compared exactly. A family is dealt out in blocks of ``BLOCK`` sets;
 pairs of blocks are compared in separate tasks, which return a spanning set of links
@@ -23,7 +28,7 @@ id get the component of their set's other rows, or null. Further columns are ign
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +43,8 @@ from cadence.sources.tables import read_table
 
 #: Sets of one family that are compared in one block.
 BLOCK = 1000
+#: Percentage below which signatures get so short that those of under five shingles are left out.
+SHORT = 90
 #: Shingles that are compared at once.
 COLUMNS = 4000
 
@@ -83,13 +90,18 @@ class Signatures:
         for band in (own, own + 1):
             differences = 2 * (self.lowest[band + 1] - 1) * (100 - self.percent) // (100 + self.percent)
             if differences:
-                parts = (differences + 2) // 2
-                if parts not in self.edges:
-                    self.edges[parts] = np.array([i * 2**64 // (3 * parts) for i in range(1, 3 * parts)], np.uint64)
-                cuts = np.concatenate([[0], np.searchsorted(items, self.edges[parts]), [len(items)]])
-                thirds = _mix(np.diff(sums[cuts]) + np.arange(3 * parts, dtype=np.uint64)).reshape(-1, 3)
-                pairs = _mix(thirds + np.uint64(band)) + np.roll(thirds, 1, axis=1)
-                found.append(_mix(pairs).ravel())
+                short = self.percent < SHORT
+                spare, split = (3, 6) if short and self.lowest[band] < 200 else (1, 3)
+                cells = split * ((differences + 1 + spare) // (spare + 1))
+                if cells not in self.edges:
+                    self.edges[cells] = np.array([i * 2**64 // cells for i in range(1, cells)], np.uint64)
+                cuts = np.concatenate([[0], np.searchsorted(items, self.edges[cells]), [len(items)]])
+                parts = _mix(np.diff(sums[cuts]) + np.arange(cells, dtype=np.uint64)).reshape(-1, split)
+                sizes = np.diff(cuts).reshape(-1, split)
+                for chosen in map(list, combinations(range(split), split - spare)):
+                    signed = _mix(_mix(parts[:, chosen].sum(axis=1)) + np.uint64(band))
+                    least = min(5, self.lowest[band] // 5) if short else 0
+                    found.append(signed[sizes[:, chosen].sum(axis=1) >= least])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
