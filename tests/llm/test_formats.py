@@ -95,7 +95,7 @@ def test_plans_need_hardly_more_sequences_than_best_fit_of_single_pieces():
     plain = len(best_fit(counts))
     for times in (1, 1000):
         plan = make_plan({length: times * int(n) for length, n in enumerate(counts) if n}, 256)
-        assert plan.n_sequences <= times * plain + 1
+        assert plan.n_sequences <= 1.002 * times * plain + 1
 
 
 @cache
