@@ -12,6 +12,6 @@ def event_flag(page: Column | str, value: str = "Submit Downgrade") -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """True for null, empty or white-space-only text."""
+    """True for null, empty or white-space-only text, by Unicode's definition of white space."""
     c = F.col(text) if isinstance(text, str) else text
-    return c.isNull() | (F.regexp_replace(c, r"^\s+$", "") == F.lit(""))
+    return c.isNull() | (F.regexp_replace(c, r"(?U)^\s+$", "") == F.lit(""))

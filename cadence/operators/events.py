@@ -150,12 +150,14 @@ def churn_labels(log: DataFrame, page: str = CANCEL_PAGE) -> DataFrame:
     """Per user: churned (any row of ``page``), the latest ts and the account
     tier at it (several rows at that ts: the greatest tier text).
 
-    One partially aggregated group-by: the latest tier is the max of
-    (ts, level) pairs, so no window and no per-user sort is needed.
+    The log is first hash-aggregated per user and tier; the maximum over (ts, level)
+    pairs, which needs a sort, then reads only that small table.
     """
+    tiers = log.groupBy("userId", "level").agg(
+        F.max("ts").alias("ts"), F.max(F.col("page") == F.lit(page)).alias("left"))
     latest = F.max(F.struct(F.col("ts"), F.col("level")))
-    return (log.groupBy("userId")
-            .agg(F.max(F.col("page") == F.lit(page)).alias("churned"), latest.alias("_latest"))
+    return (tiers.groupBy("userId")
+            .agg(F.max("left").alias("churned"), latest.alias("_latest"))
             .select("userId", F.coalesce(F.col("churned"), F.lit(False)).alias("churned"),
                     F.col("_latest.level").alias("last_level"),
                     F.col("_latest.ts").alias("last_ts")))

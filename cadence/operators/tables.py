@@ -1,9 +1,8 @@
-"""Small table helpers: SQL over a named view, typed casts, numeric-text sort
-and a capped export to pandas."""
+"""Small table helpers: SQL over a named view, typed casts and
+numeric-text sort."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
@@ -28,15 +27,3 @@ def sort_numeric_text(df: DataFrame, column: str, ascending: bool = True) -> Dat
     key = to_number(column)
     first = key.asc_nulls_last() if ascending else key.desc_nulls_last()
     return df.orderBy(first, F.col(column).asc_nulls_last())
-
-
-def export_pandas(df: DataFrame, max_rows: int = 100_000) -> pd.DataFrame:
-    """Deliver a small result (an aggregate) to the driver as a pandas frame.
-
-    Refuses results with more than ``max_rows`` rows: whole tables never pass
-    through the driver. Counts one row beyond the cap instead of the whole
-    result, so the check costs at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows; write it out instead")
-    return df.toPandas()

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cadence.functions.time import hour_of_day
 from cadence.operators import events as ev
 from cadence.operators.profile import describe_columns, schema_report
-from cadence.operators.tables import export_pandas
 from cadence.session import fresh_folder
 from cadence.sources.csv_files import read_csv_text, write_csv
 from cadence.sources.tables import user_log
@@ -383,11 +382,11 @@ EVENT_LOG_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
 
 def run_wrangling(spark: SparkSession, source: DataFrame, out: str) -> dict:
     """The cleaning job: report row counts before and after each cleaning step,
-    export plays per hour to the driver (24 rows at most), and write the
+    export plays per hour to the driver (25 rows at most: the hours, and plays without a time), and write the
     cleaned log with hour, downgraded flag and downgrade phase to ``out``."""
     counts = ev.cleaning_counts(source).first().asDict()
     log.info("row counts: %s", counts)
-    hourly = export_pandas(ev.plays_per_hour(source), max_rows=24)
+    hourly = ev.plays_per_hour(source).toPandas()
     ev.enrich_log(ev.clean_log(source)).write.parquet(out)
     return {"row_counts": counts, "plays_per_hour": hourly, "enriched_path": out}
 

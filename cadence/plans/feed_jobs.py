@@ -20,9 +20,10 @@ def ingest_feed(lines: DataFrame, out: str) -> dict[str, int]:
     the typed event table, ``out/outcome=quarantine`` the raw invalid lines.
     Returns the number of valid and quarantined lines, counted from the
     written table so retried tasks cannot inflate them."""
-    fs.staged_feed(ef.parse_event_lines(lines)).write.partitionBy("outcome").parquet(out)
+    staged = fs.staged_feed(ef.parse_event_lines(lines))
+    staged.write.partitionBy("outcome").parquet(out)
     counts = {r["outcome"]: r["count"] for r in
-              lines.sparkSession.read.parquet(out).groupBy("outcome").count().collect()}
+              lines.sparkSession.read.schema(staged.schema).parquet(out).groupBy("outcome").count().collect()}
     report = {"valid": counts.get("valid", 0), "quarantined": counts.get("quarantine", 0)}
     log.info("feed ingest to %s: %s", out, report)
     return report

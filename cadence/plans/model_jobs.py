@@ -113,10 +113,11 @@ def tag_logistic_regression(spark: SparkSession, folder: str, vocab_size: int =
     finally:
         train.unpersist()
     write_weights(spark, model, counts_model.vocabulary, out)
+    predictions = spark.read.parquet(f"{out}/predictions")
+    right = predictions.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     log.info("coefficients %dx%d and intercepts in %s; training accuracy %.4f",
-             model.coefficientMatrix.numRows, model.coefficientMatrix.numCols, out,
-             model.summary.accuracy)
-    return spark.read.parquet(f"{out}/predictions")
+             model.coefficientMatrix.numRows, model.coefficientMatrix.numCols, out, right)
+    return predictions
 
 
 def write_weights(spark: SparkSession, model, vocabulary: list[str], out: str) -> None:
@@ -124,11 +125,12 @@ def write_weights(spark: SparkSession, model, vocabulary: list[str], out: str) -
     (label, term, weight; non-zero weights only) and ``out/intercepts`` (label,
     intercept). Their size is classes x vocabulary terms, a model size."""
     matrix = model.coefficientMatrix.toArray()
-    rows = [(float(c), vocabulary[j], float(w)) for c, row in enumerate(matrix)
+    first = 1 if len(matrix) == 1 else 0  # a model of two labels has the weights of label 1 alone
+    rows = [(float(c), vocabulary[j], float(w)) for c, row in enumerate(matrix, first)
             for j, w in enumerate(row) if w != 0.0]
     spark.createDataFrame(rows, "label double, term string, weight double") \
         .write.parquet(f"{out}/coefficients")
-    spark.createDataFrame([(float(c), float(b)) for c, b in enumerate(model.interceptVector)],
+    spark.createDataFrame([(float(c), float(b)) for c, b in enumerate(model.interceptVector, first)],
                           "label double, intercept double").write.parquet(f"{out}/intercepts")
 
 

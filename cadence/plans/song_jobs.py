@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", required=True, help="Parquet table with a 'title' column")
     parser.add_argument("--output", required=True, help="new folder for the lower-cased titles")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("LowerTheSongTitles").getOrCreate()
+    spark = SparkSession.builder.appName("song-title-lowercase").getOrCreate()
     try:
         incorrect = lowercase_titles_counting_incorrect(spark.read.parquet(args.input), args.output)
         print(f"incorrect title records: {incorrect}")

@@ -28,8 +28,8 @@ def _stream_path(path: str) -> str:
     """A file stream source needs a folder or a glob, not a single file. The
     last path component is written as a glob matching only itself, which
     works for a landing folder and for one file alike."""
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return f"{parent}/[{name[0]}]{name[1:]}"
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}[{name[0]}]{name[1:]}"
 
 
 def read_feed_stream(spark: SparkSession, path: str,
@@ -61,7 +61,8 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str,
 
 def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The typed event table and the quarantine table written by :func:`start_ingest`."""
-    table = spark.read.parquet(out)
+    schema = staged_feed(ef.parse_event_lines(spark.createDataFrame([], FEED_SCHEMA))).schema
+    table = spark.read.schema(schema).parquet(out)
     typed = table.where(F.col("outcome") == F.lit("valid")).select(*ef.EVENT_COLUMNS)
     bad = table.where(F.col("outcome") == F.lit("quarantine")).select(
         "line_id", "received_at", "value")

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -36,7 +35,7 @@ def test_json_lines_inferred_and_counted(spark):
 
 def test_collection_keeps_duplicates(spark):
     # made-up song titles for the test
-    titles = ["Despacito", "Havana", "Despacito", "despacito"]
+    titles = ["Paper Lantern", "Seventh Tide", "Paper Lantern", "paper lantern"]
     df = from_values(spark, titles, "title")
     assert [r.title for r in df.collect()] == titles
     lowered = udfs.map_values(df, "title", str.lower, out="lower")
@@ -57,13 +56,6 @@ def test_casts_and_numeric_text_sort(spark):
     assert [r.n for r in df.select(tb.to_number("t", "int").alias("n")).collect()] == [2, 10, None, None, None]
 
 
-def test_export_is_capped(spark):
-    df = spark.range(10)
-    assert len(tb.export_pandas(df, 10)) == 10
-    with pytest.raises(ValueError):
-        tb.export_pandas(df, 9)
-
-
 def test_udf_kinds(spark):
     df = spark.createDataFrame([("abc",), (None,)], "s string")
     typed = udfs.typed_udf(lambda s: None if s is None else len(s), "int")

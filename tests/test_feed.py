@@ -237,3 +237,14 @@ def test_stream_entry_point_runs_once(spark):
     assert typed.count() == expected.count()
     users = fs.latest_totals(spark, f"{out}/events_per_user")
     assert users.agg(F.sum("n")).first()[0] == expected.count()
+
+
+def test_empty_feed_is_ingested(spark):
+    from cadence.plans.feed_jobs import ingest_feed
+    from cadence.session import fresh_folder
+    from cadence.streaming.feed_stream import FEED_SCHEMA, _stream_path, read_ingested
+
+    out = fresh_folder(spark, "empty-feed")
+    assert ingest_feed(spark.createDataFrame([], FEED_SCHEMA), out) == {"valid": 0, "quarantined": 0}
+    assert [t.count() for t in read_ingested(spark, out)] == [0, 0]
+    assert _stream_path("landing") == "[l]anding"
