@@ -38,6 +38,9 @@ TURN, TEXT, END = range(3)
 CONTROL = (*MARKERS, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|startoftext|>", "<|system|>", "<|user|>",
            "<|assistant|>", "<s>", "</s>", "<unk>", "<pad>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
+#: Rows that are encoded or decoded at once.
+CHUNK = 200
+
 _TAILS = "|".join(re.escape(c[1:]) for c in CONTROL)
 _ESCAPE = re.compile(rf"([<\[])(\\*)({_TAILS})")
 _UNESCAPE = re.compile(rf"([<\[])\\(\\*)({_TAILS})")
@@ -61,6 +64,11 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, as lists of token ids take much more memory than their texts."""
+    return (b.slice(at, CHUNK) for b in batches for at in range(0, b.num_rows, CHUNK))
+
+
 def format_chats(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per conversation: ``conv_id``, ``input_ids`` and ``loss_mask``.
 
@@ -73,10 +81,10 @@ def format_chats(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
         first = tokenizer.get_vocab_size(with_added_tokens=True)
-        for batch in batches:
+        for batch in _chunks(batches):
             roles, texts = ([v or "" for v in batch.column(k).to_pylist()] for k in (2, 3))
             known = {r: tokenizer.encode(escape(r), add_special_tokens=False).ids for r in set(roles)}
-            encoded = tokenizer.encode_batch([escape(t) for t in texts], add_special_tokens=False)
+            encoded = tokenizer.encode_batch_fast([escape(t) for t in texts], add_special_tokens=False)
             ids = [[first + TURN, *known[r], first + TEXT, *e.ids, first + END] for r, e in zip(roles, encoded)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ids, pa.list_(pa.int32())),
@@ -84,7 +92,7 @@ def format_chats(turns: DataFrame, tokenizer_file: str) -> DataFrame:
                 names=["conv_id", "turn", "role", "text", "ids", "text_at"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             masks = []
             for ids, parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 edges, at = np.zeros(len(ids) + 1, np.int8), 0
@@ -120,7 +128,7 @@ def read_back(chats: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = load_tokenizer(tokenizer_file)
         first = tokenizer.get_vocab_size(with_added_tokens=True)
         plain = lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
-        for batch in batches:
+        for batch in _chunks(batches):
             formatted, turns, learned = [], [], []
             for ids, mask in zip(*(batch.column(k).to_pylist() for k in (1, 2))):
                 ids, mask = np.array(ids, np.int64), np.array(mask, bool)
