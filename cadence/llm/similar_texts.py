@@ -12,8 +12,10 @@ signs for its own band of sizes and for the next.
 
 From a similarity of 90 percent this finds every link. Below, parts hold few shingles, and
 a signature of hardly any would make nearly all texts candidates. Then small sets are cut into
-longer parts of six, of which three sign, and signatures of under five shingles are
-left out. A pair is missed only if all its common signatures, usually dozens, are so short.
+longer parts of six, of which three sign. Two sets that link also share one of their
+first shingles in any fixed order, so in sets of under ``SMALL`` shingles a signature of under five is
+joined to each of these, and still no link is lost. Larger sets leave such signatures out: a pair
+is missed only if all its common signatures, dozens to hundreds, are so short.
 
 Sets with a common signature are candidates. Their groups are joined into families,
 within which sets are compared exactly. A family is dealt out in blocks of ``BLOCK`` sets;
@@ -43,8 +45,10 @@ from cadence.sources.tables import read_table
 
 #: Sets of one family that are compared in one block.
 BLOCK = 1000
-#: Percentage below which signatures get so short that those of under five shingles are left out.
+#: Percentage below which signatures get so short that those of under five shingles do not sign alone.
 SHORT = 90
+#: Size of a set below which its short signatures sign together with its first shingles.
+SMALL = 100
 #: Shingles that are compared at once.
 COLUMNS = 4000
 
@@ -86,7 +90,9 @@ class Signatures:
         """Signatures of a sorted set of 64-bit hashes; none where only equal sets could link."""
         own, found = self.band_of(len(items)), []
         self.band_of(self.lowest[own + 1])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(items))])
+        mixed = _mix(items)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
+        first = np.sort(mixed)[:len(items) * (100 - self.percent) // 100 + 1]
         for band in (own, own + 1):
             differences = 2 * (self.lowest[band + 1] - 1) * (100 - self.percent) // (100 + self.percent)
             if differences:
@@ -101,7 +107,10 @@ class Signatures:
                 for chosen in map(list, combinations(range(split), split - spare)):
                     signed = _mix(_mix(parts[:, chosen].sum(axis=1)) + np.uint64(band))
                     least = min(5, self.lowest[band] // 5) if short else 0
-                    found.append(signed[sizes[:, chosen].sum(axis=1) >= least])
+                    enough = sizes[:, chosen].sum(axis=1) >= least
+                    found.append(signed[enough])
+                    if self.lowest[band] < SMALL:
+                        found.append(_mix(signed[~enough][:, None] + first).ravel())
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 

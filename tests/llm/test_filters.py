@@ -9,6 +9,7 @@ import random
 from itertools import combinations
 
 import duckdb
+import numpy as np
 import pytest
 
 from cadence.llm.components import components
@@ -16,7 +17,7 @@ from cadence.llm.exact_dedup import DUPLICATE_DOCUMENTS_SQL, DigestIndex, drop_d
 from cadence.llm.quality_classifier import fit, score
 from cadence.llm.quality_rules import RULES, judge, keep_passing, order_rules
 from cadence.llm.repeated_passages import remove_repeated
-from cadence.llm.similar_texts import keep_one_of_each, similar_texts
+from cadence.llm.similar_texts import Signatures, keep_one_of_each, similar_texts
 from cadence.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, kept string"  # one column has the name of a result
@@ -155,3 +156,13 @@ def test_repeated_passages_match_all_windows(spark, odd):
     assert {r.doc_id: r.n_removed for r in remove_repeated(odd).collect()} == {
         1: 60, 2: 0, 3: 0, 4: 60, None: 0, 6: 0, 7: 60_000, 8: 60, 9: 60}
     assert remove_repeated(empty(spark)).count() == 0
+
+
+def test_small_linked_sets_always_share_a_signature():
+    rng, signatures = np.random.default_rng(5), Signatures(80)
+    for size in [5, 10, 15, 25, 30, 40] * 60:
+        union = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
+        common = -(-8 * size // 10)
+        cut = rng.integers(common, size + 1)
+        one, other = np.sort(union[:cut]), np.sort(np.concatenate([union[:common], union[cut:]]))
+        assert np.array_equal(one, other) or np.intersect1d(signatures(one), signatures(other)).size
