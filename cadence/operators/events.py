@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cadence.functions.flags import event_flag
 from cadence.functions.time import hour_of_day
+from cadence.operators.tables import to_number
 
 PLAY_PAGE = "NextSong"
 DOWNGRADE_PAGE = "Submit Downgrade"
@@ -163,6 +164,65 @@ def churn_labels(log: DataFrame, page: str = CANCEL_PAGE) -> DataFrame:
                     F.col("_latest.ts").alias("last_ts")))
 
 
+def level_changes(log: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+    """Each user's changes of account tier: userId, ts, from_level, to_level.
+
+    Rows of one user with the same ``ts`` are one moment with the greatest tier text. A
+    change is a moment whose tier differs from the user's moment before it. Rows without a
+    time or tier are left out.
+
+    A first window per user and time bucket keeps only each bucket's first moment and the
+    moments that differ from the one before. The window over a user's whole history
+    then reads only these, so no task holds all rows of a heavy user.
+    """
+    moments = (log.where(F.col("ts").isNotNull() & F.col("level").isNotNull())
+               .groupBy("userId", "ts").agg(F.max("level").alias("level")))
+    within = Window.partitionBy("userId", F.floor(F.col("ts") / F.lit(bucket_ms))).orderBy("ts")
+    steps = (moments.withColumn("before", F.lag("level").over(within))
+             .where(F.col("before").isNull() | (F.col("before") != F.col("level"))))
+    before = F.lag("level").over(Window.partitionBy("userId").orderBy("ts"))
+    return (steps.select("userId", "ts", before.alias("from_level"), F.col("level").alias("to_level"))
+            .where(F.col("from_level") != F.col("to_level")))
+
+
+DAY_MS = 86_400_000
+# Epoch milliseconds of the first and the last moment of the years 1 to 9999 in UTC.
+FIRST_TS, LAST_TS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """Active users per cohort and week: cohort_week, week, users, share of the cohort.
+
+    A user's cohort is the first week, from Monday 00:00 UTC, with any of their events. Events
+    outside the years 1 to 9999 are left out. The log is first reduced to one row per
+    user and week.
+    """
+    # 1970-01-01 was a Thursday: Mondays lie three days before multiples of seven.
+    since_monday = F.pmod(F.col("ts") + F.lit(3 * DAY_MS), F.lit(7 * DAY_MS))
+    monday = ((F.col("ts") - since_monday) / F.lit(DAY_MS)).cast("int")
+    active = log.where(F.col("ts").between(FIRST_TS, LAST_TS)).select("userId", monday.alias("monday")).distinct()
+    weeks = (active.withColumn("start", F.min("monday").over(Window.partitionBy("userId")))
+             .groupBy("start", "monday").agg(F.count(F.lit(1)).alias("users")))
+    cohort = F.max(F.when(F.col("monday") == F.col("start"), F.col("users"))).over(Window.partitionBy("start"))
+    return weeks.select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("start")).alias("cohort_week"),
+        ((F.col("monday") - F.col("start")) / 7).cast("int").alias("week"), "users",
+        (F.col("users") / cohort).alias("share"))
+
+
+def listening_time(text_log: DataFrame) -> DataFrame:
+    """Plays, seconds and latest ts per user of a log whose columns are all text.
+
+    Lengths and times that are not numbers count as missing. Users are in the order of their
+    ids' numeric value, after ids that are not made of digits only.
+    """
+    digits = F.when(F.col("userId").rlike(r"^[0-9]+\z"), F.regexp_replace("userId", "^0+", ""))
+    return (text_log.where(F.col("page") == F.lit(PLAY_PAGE)).groupBy("userId")
+            .agg(F.count(F.lit(1)).alias("plays"), F.sum(to_number("length")).alias("seconds"),
+                 F.max(to_number("ts", "bigint")).alias("last_ts"))
+            .orderBy(F.length(digits).asc_nulls_first(), digits.asc_nulls_first()))
+
+
 # ---- pages ------------------------------------------------------------------
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -177,14 +237,10 @@ def page_visits(log: DataFrame, user: str = "") -> DataFrame:
 
 
 def unvisited_pages(log: DataFrame, user: str = "") -> DataFrame:
-    """Non-null pages present in the log that ``user`` never visited.
-
-    Both sides are de-duplicated first (partial aggregation), so the anti join
-    only sees one row per page kind.
-    """
-    all_pages = log.where(F.col("page").isNotNull()).select("page").distinct()
-    visited = log.where(F.col("userId") == F.lit(user)).select("page").distinct()
-    return all_pages.join(visited, on="page", how="left_anti")
+    """Non-null pages present in the log that ``user`` never visited, from one pass."""
+    visited = F.max(F.col("userId").eqNullSafe(F.lit(user)))
+    return (log.where(F.col("page").isNotNull()).groupBy("page").agg(visited.alias("visited"))
+            .where(~F.col("visited")).select("page"))
 
 
 # ---- top-k ------------------------------------------------------------------

@@ -94,6 +94,20 @@ def top_terms(tokenized: DataFrame, size: int, words: str = "words") -> DataFram
     return top.select((F.row_number().over(order) - 1).cast("int").alias("index"), "term", "count")
 
 
+def top_terms_with_documents(tokenized: DataFrame, size: int, words: str = "words") -> DataFrame:
+    """The ``size`` most frequent terms with the number of rows that contain them: (term, df).
+
+    Sorting each row's tokens puts equal ones side by side, so that one
+    aggregation counts occurrences and, by the first of each run, rows.
+    """
+    ordered = tokenized.select(F.array_sort(words).alias("ordered"))
+    marked = F.transform("ordered", lambda term, i: F.struct(
+        term.alias("term"), ((i == 0) | (F.get("ordered", i - 1) != term)).alias("first")))
+    return (ordered.select(F.inline(marked)).groupBy("term")
+            .agg(F.count(F.lit(1)).alias("count"), F.count_if("first").alias("df"))
+            .orderBy(F.desc("count"), F.asc("term")).limit(size).select("term", "df"))
+
+
 def term_frequencies(tokenized: DataFrame, vocabulary: DataFrame, doc_id: str = "Id",
                      words: str = "words") -> DataFrame:
     """Occurrences of each vocabulary term in each document: (doc_id, term, tf).
@@ -108,15 +122,6 @@ def term_frequencies(tokenized: DataFrame, vocabulary: DataFrame, doc_id: str =
             .groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def document_frequencies(tokenized: DataFrame, vocabulary: DataFrame,
-                         words: str = "words") -> DataFrame:
-    """Rows containing each vocabulary term at least once: (term, df)."""
-    vocab = F.broadcast(vocabulary.select("term"))
-    present = tokenized.select(F.explode(F.array_distinct(words)).alias("term"))
-    return (present.join(vocab, on="term", how="left_semi")
-            .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-
-
 def idf_weight(tf: Column, df: Column, n_docs: int) -> Column:
     """``tf * ln((N + 1) / (df + 1))``: the smoothed inverse document frequency
     weight, not normalised."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -284,6 +285,35 @@ GROUP BY c.userId, last.last_ts
 """
 
 
+def level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each cleaned user changed between account tiers."""
+    return ev.level_changes(ev.clean_log(user_log(spark, folder)))
+
+
+LEVEL_CHANGES_SQL = f"""
+SELECT userId, ts, from_level, to_level
+FROM (SELECT userId, ts, lag(level) OVER (PARTITION BY userId ORDER BY ts) AS from_level, level AS to_level
+      FROM (SELECT userId, ts, max(level) AS level FROM user_log WHERE {_CLEAN} GROUP BY userId, ts))
+WHERE from_level <> to_level
+"""
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of each weekly cohort who are still active in each later week."""
+    return ev.weekly_retention(ev.clean_log(user_log(spark, folder)))
+
+
+WEEKLY_RETENTION_SQL = f"""
+WITH active AS (
+       SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS monday
+       FROM user_log WHERE {_CLEAN} AND ts BETWEEN {ev.FIRST_TS} AND {ev.LAST_TS}),
+     started AS (SELECT monday, min(monday) OVER (PARTITION BY userId) AS cohort_week FROM active),
+     weeks AS (SELECT cohort_week, CAST((monday - cohort_week) // 7 AS INTEGER) AS week, count(*) AS users
+               FROM started GROUP BY 1, 2)
+SELECT *, users / first_value(users) OVER (PARTITION BY cohort_week ORDER BY week) AS share FROM weeks
+"""
+
+
 def enriched_log(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned log with hour, downgraded flag and downgrade phase (not written)."""
     return ev.enrich_log(ev.clean_log(user_log(spark, folder)))
@@ -376,6 +406,19 @@ def event_log_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_text(spark, path)
 
 
+def csv_listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening time per user from an all-text CSV copy of the log."""
+    path = fresh_folder(spark, "listening-time-csv")
+    write_csv(user_log(spark, folder).select("userId", "page", "length", "ts"), path)
+    return ev.listening_time(read_csv_text(spark, path))
+
+
+CSV_LISTENING_TIME_SQL = """
+SELECT userId, count(*) AS plays, sum(length) AS seconds, max(ts) AS last_ts
+FROM user_log WHERE page = 'NextSong' GROUP BY userId
+"""
+
+
 EVENT_LOG_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
     f'CAST("{n}" AS VARCHAR) AS "{n}"' for n, _ in USER_LOG_COLUMNS) + " FROM user_log"
 
@@ -434,15 +477,9 @@ def sql_session(spark: SparkSession, source: DataFrame, user: str = "77") -> dic
 
 
 def event_log_sql_quiz(spark: SparkSession, folder: str) -> DataFrame:
-    """The three quiz answers of the SQL session as (question, answer) rows:
-    pages the empty user visited, distinct female users, most played artist."""
+    """All eight results of the SQL session, one row for each of their rows: the
+    name of the result as ``question`` and the row as a JSON object in ``answer``."""
     results = sql_session(spark, user_log(spark, folder))
-    pages = results["pages_of_empty_user"].agg(
-        F.concat_ws(", ", F.array_sort(F.collect_list("page"))).alias("answer"))
-    females = results["female_users"].select(F.col("users").cast("string").alias("answer"))
-    artist = results["top_artist"].select(
-        F.concat(F.col("artist"), F.lit(" ("), F.col("plays").cast("string"), F.lit(")"))
-        .alias("answer"))
-    return (pages.select(F.lit("pages_of_empty_user").alias("question"), "answer")
-            .unionByName(females.select(F.lit("female_users").alias("question"), "answer"))
-            .unionByName(artist.select(F.lit("top_artist").alias("question"), "answer")))
+    answer = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer")
+    return reduce(DataFrame.unionByName, (
+        rows.select(F.lit(name).alias("question"), answer) for name, rows in results.items()))

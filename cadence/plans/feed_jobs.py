@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.session import fresh_folder
 from cadence.sources import event_feed as ef
-from cadence.sources.tables import event_lines, table_path
+from cadence.sources.tables import event_lines, table_path, user_log
 from cadence.streaming import feed_stream as fs
 
 log = logging.getLogger(__name__)
@@ -79,36 +79,65 @@ def _feed_path(folder: str) -> str:
     return table_path(folder, "event_lines")
 
 
-def event_feed_stream_ingest(spark: SparkSession, folder: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the feed as a stream into the typed event table, then start the
-    same job again on its checkpoint: the restart finds nothing new and adds no
-    rows. Returns the typed table."""
+def event_feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the feed as a stream into the typed event table; returns that table."""
     out = fresh_folder(spark, "event-feed-stream")
-    for _ in range(2):
-        stream = fs.read_feed_stream(spark, _feed_path(folder), max_files_per_trigger)
-        fs.start_ingest(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    stream = fs.read_feed_stream(spark, _feed_path(folder))
+    fs.start_ingest(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     typed, _ = fs.read_ingested(spark, f"{out}/table")
     return typed
 
 
-def plays_per_hour_stream(spark: SparkSession, folder: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+def plays_per_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running plays per UTC hour over the feed read as a stream; the final totals."""
     out = fresh_folder(spark, "plays-per-hour-stream")
-    for _ in range(2):
-        stream = fs.read_feed_stream(spark, _feed_path(folder), max_files_per_trigger)
-        fs.start_plays_per_hour(stream, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+    stream = fs.read_feed_stream(spark, _feed_path(folder))
+    fs.start_plays_per_hour(stream, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
     return (fs.latest_totals(spark, f"{out}/totals")
             .select(F.col("key").alias("hour"), F.col("n").alias("plays")).orderBy("hour"))
 
 
-def events_per_user_stream(spark: SparkSession, folder: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def events_per_user_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running valid lines and latest ts per user over the feed read as a stream."""
     out = fresh_folder(spark, "events-per-user-stream")
-    for _ in range(2):
-        stream = fs.read_feed_stream(spark, _feed_path(folder), max_files_per_trigger)
-        fs.start_events_per_user(stream, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+    stream = fs.read_feed_stream(spark, _feed_path(folder))
+    fs.start_events_per_user(stream, f"{out}/totals", f"{out}/checkpoint").awaitTermination()
     return fs.latest_totals(spark, f"{out}/totals").select(
         F.col("key").alias("userId"), F.col("n").alias("events"), "last_ts")
+
+
+def daily_active_users_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users and sessions per UTC day over the feed read as a stream."""
+    out = fresh_folder(spark, "daily-active-stream")
+    stream = fs.read_feed_stream(spark, _feed_path(folder))
+    fs.start_daily_active(stream, f"{out}/active", f"{out}/checkpoint").awaitTermination()
+    return fs.daily_active(spark, f"{out}/active")
+
+
+def merge_events(events: DataFrame, feed: DataFrame, out: str) -> dict[str, int]:
+    """Write every different event of both tables once to ``out``.
+
+    Events are the same if all event columns are equal, nulls included. Returns how many
+    events only the feed had and how many repeats were left out. The written table also
+    has ``known``, whether ``events`` held the event, and ``copies``, how often it came.
+    """
+    columns = [f.column for f in ef.EVENT_FIELDS]
+    both = (events.select(*columns, F.lit(True).alias("known"))
+            .unionByName(feed.select(*columns, F.lit(False).alias("known"))))
+    merged = both.groupBy(*columns).agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("copies"))
+    merged.write.parquet(out)
+    written = events.sparkSession.read.schema(merged.schema).parquet(out)
+    report = written.agg(F.count_if(~F.col("known")).alias("added"),
+                         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeats")).first().asDict()
+    log.info("events merged into %s: %s", out, report)
+    return report
+
+
+def event_log_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed's valid lines into the event log, quarantining the others;
+    returns the merged table."""
+    out = fresh_folder(spark, "event-log-merge")
+    ingest_feed(event_lines(spark, folder), f"{out}/feed")
+    typed, _ = fs.read_ingested(spark, f"{out}/feed")
+    merge_events(user_log(spark, folder), typed, f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged").drop("known", "copies")

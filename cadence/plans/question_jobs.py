@@ -212,18 +212,16 @@ SELECT Id, CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END AS value FRO
 def question_lookup(spark: SparkSession, folder: str, question_id: int | None = None) -> DataFrame:
     """Counts and scaled title-plus-body count of one question (default: the
     smallest Id), with every scaler fitted over all rows first."""
-    docs = questions(spark, folder)
-    if question_id is None:
-        question_id = docs.agg(F.min("Id")).first()[0]
-    scaled = scaled_features(fe.with_text_features(docs))
-    counts = fe.with_text_features(docs).select("Id", *fe.FEATURE_COLUMNS, "TitleBodyCount")
-    wanted = F.col("Id") == F.lit(question_id)
-    one = counts.where(wanted).join(
-        scaled.where(wanted).select("Id", F.col("title_body_normalized").alias("normalized"),
-                                    F.col("title_body_zscore").alias("zscore"),
-                                    F.col("title_body_minmax").alias("minmax")),
-        on="Id")
-    return one.distinct()
+    docs, x = questions(spark, folder), F.col("TitleBodyCount")
+    fitted = fe.with_text_features(docs).agg(
+        F.min("Id").alias("id"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("deviation"),
+        F.min(x).alias("low"), F.max(x).alias("high")).first()
+    wanted = fitted.id if question_id is None else question_id
+    zscore = (x - F.lit(fitted.mean)) / F.lit(fitted.deviation) if fitted.deviation else F.lit(0.0)
+    minmax = (x - F.lit(fitted.low)) / F.lit(fitted.high - fitted.low) if fitted.high != fitted.low else F.lit(0.5)
+    one = fe.with_text_features(docs.where(F.col("Id") == F.lit(wanted).cast("bigint")))
+    return one.select("Id", *fe.FEATURE_COLUMNS, x, F.when(x > 0, 1.0).otherwise(0.0).alias("normalized"),
+                      zscore.alias("zscore"), minmax.alias("minmax")).distinct()
 
 
 QUESTION_LOOKUP_SQL = f"""
@@ -342,14 +340,12 @@ TERM_FREQUENCIES_SQL = _TF
 
 def tf_idf_table(docs: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """(Id, term, weight): tf times the smoothed IDF over all rows, copies counted."""
-    tokenized = fe.with_tokens(docs)
-    vocabulary = fe.top_terms(tokenized, size)
+    vocabulary = fe.top_terms_with_documents(fe.with_tokens(docs), size)
     n_docs = docs.count()
-    dfs = fe.document_frequencies(tokenized, vocabulary)
-    tf = fe.term_frequencies(fe.with_tokens(docs.dropDuplicates(["Id"])), vocabulary)
+    words = fe.with_tokens(docs.dropDuplicates(["Id"])).select("Id", F.explode("words").alias("term"))
     # one row per vocabulary term on the right: bounded by ``size``
-    return (tf.join(F.broadcast(dfs), on="term")
-            .select("Id", "term", fe.idf_weight(F.col("tf"), F.col("df"), n_docs).alias("weight")))
+    tf = words.join(F.broadcast(vocabulary), on="term").groupBy("Id", "term", "df").agg(F.count(F.lit(1)).alias("tf"))
+    return tf.select("Id", "term", fe.idf_weight(F.col("tf"), F.col("df"), n_docs).alias("weight"))
 
 
 def tf_idf_weights(spark: SparkSession, folder: str, size: int = VOCABULARY_SIZE) -> DataFrame:

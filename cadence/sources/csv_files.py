@@ -21,6 +21,8 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A file is read by one task, so none may grow without bound.
+    "maxRecordsPerFile": "1000000",
 }
 
 READ_OPTIONS = {

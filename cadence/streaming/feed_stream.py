@@ -14,14 +14,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.functions.time import hour_of_day
+from cadence.operators.events import DAY_MS, FIRST_TS, LAST_TS
 from cadence.sources import event_feed as ef
 
 FEED_SCHEMA = "line_id bigint, received_at timestamp, value string"
+#: Files of one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_TRIGGER = 1000
 
 
 def _stream_path(path: str) -> str:
@@ -33,11 +37,9 @@ def _stream_path(path: str) -> str:
 
 
 def read_feed_stream(spark: SparkSession, path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The feed as a streaming DataFrame with a declared schema (no inference)."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_path(path))
 
 
@@ -71,72 +73,93 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
 
 # ---- running counts -----------------------------------------------------------
 
-def _row_counter():
-    """State function: add this micro-batch's rows of one key to its stored
-    count and emit the new total.
+def _batch_counter():
+    """Count the rows and take the greatest ``ts`` of every key in each Arrow batch, so
+    that the shuffle carries a row per key and batch however often a key occurs.
 
-    Built as a closure so it is shipped to Python workers by value and they
-    need not import this package.
+    Like the functions below, it is a closure, which is shipped to Python workers by value:
+    they need not import this package.
     """
-    def count_rows(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
+    def count_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total += len(batch)
-        state.update((total,))
-        yield pd.DataFrame({"key": [key[0]], "salt": [key[1]], "n": [total]})
-    return count_rows
+            counts = pa.Table.from_batches([batch]).group_by("key").aggregate([([], "count_all"), ("ts", "max")])
+            yield from counts.select(["key", "count_all", "ts_max"]).rename_columns(["key", "n", "last_ts"]).to_batches()
+    return count_in_batch
 
 
-def _row_counter_with_latest():
-    """State function: running row count and greatest ``ts`` of one key."""
-    def count_rows_and_max(key: tuple, batches: Iterator[pd.DataFrame],
-                           state: GroupState) -> Iterator[pd.DataFrame]:
-        total, latest = (state.get[0], state.get[1]) if state.exists else (0, None)
+def _running_total():
+    """State function: add this micro-batch's counts of one key to its stored count, keep
+    the greatest ``ts`` and emit both. Times come as text, as pandas
+    would round large integers beside a null."""
+    def add_counts(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+        total, latest = state.get if state.exists else (0, None)
         for batch in batches:
-            total += len(batch)
-            top = batch["ts"].max()
-            if pd.notna(top):
-                latest = int(top) if latest is None else max(latest, int(top))
+            total += int(batch["n"].sum())
+            times = [int(t) for t in batch["last_ts"].dropna()]
+            latest = max(times if latest is None else [latest, *times], default=None)
         state.update((total, latest))
-        yield pd.DataFrame({"key": [key[0]], "salt": [key[1]], "n": [total],
-                            "last_ts": pd.array([latest], dtype="Int64")})
-    return count_rows_and_max
+        yield pd.DataFrame({"key": [key[0]], "n": [total], "last_ts": pd.array([latest], dtype="Int64")})
+    return add_counts
 
 
-def _salt(buckets: int):
-    """A fixed sub-key per feed line, so one hot key's rows are spread over
-    ``buckets`` state groups (and tasks). It depends only on the line id, so a
-    replayed micro-batch puts every line in the same group again."""
-    return F.pmod(F.xxhash64(F.col("line_id")), F.lit(buckets)).cast("int")
+def _start_totals(events: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Running totals of ``events`` (key, ts); each micro-batch appends those of the keys it touched."""
+    kind = events.schema["key"].dataType.simpleString()
+    counted = (events.mapInArrow(_batch_counter(), f"key {kind}, n bigint, last_ts bigint")
+               .withColumn("last_ts", F.col("last_ts").cast("string")))
+    totals = counted.groupBy("key").applyInPandasWithState(
+        _running_total(), f"key {kind}, n bigint, last_ts bigint", "n bigint, last_ts bigint", "append",
+        GroupStateTimeout.NoTimeout)
+    return _start_file_sink(totals, out, checkpoint, available_now)
 
 
-def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str,
-                         page: str = "NextSong", salt_buckets: int = 16,
+def start_plays_per_hour(lines: DataFrame, out: str, checkpoint: str, page: str = "NextSong",
                          available_now: bool = True) -> StreamingQuery:
-    """Running plays per UTC hour of day over valid lines; each micro-batch
-    appends the new totals of the (hour, salt) groups it touched. With only 24
-    hours, the salt is what lets more than 24 tasks share the work."""
-    plays = (ef.typed_events(ef.parse_event_lines(lines))
-             .where(F.col("page") == F.lit(page))
-             .select(hour_of_day("ts").alias("hour"), _salt(salt_buckets).alias("salt")))
-    totals = plays.groupBy("hour", "salt").applyInPandasWithState(
-        _row_counter(), "key int, salt int, n bigint", "n bigint", "append",
-        GroupStateTimeout.NoTimeout)
-    return _start_file_sink(totals, out, checkpoint, available_now)
+    """Running plays per UTC hour of day over valid lines."""
+    plays = ef.typed_events(ef.parse_event_lines(lines)).where(F.col("page") == F.lit(page))
+    return _start_totals(plays.select(hour_of_day("ts").alias("key"), "ts"), out, checkpoint, available_now)
 
 
 def start_events_per_user(lines: DataFrame, out: str, checkpoint: str,
-                          salt_buckets: int = 4, available_now: bool = True) -> StreamingQuery:
-    """Running valid lines and greatest ts per user id ('' and null are users).
-    Each user is split over ``salt_buckets`` state groups, so a user sending a
-    third of the feed is counted by as many tasks."""
-    events = ef.typed_events(ef.parse_event_lines(lines)).select(
-        "userId", "ts", _salt(salt_buckets).alias("salt"))
-    totals = events.groupBy("userId", "salt").applyInPandasWithState(
-        _row_counter_with_latest(), "key string, salt int, n bigint, last_ts bigint",
-        "n bigint, last_ts bigint", "append", GroupStateTimeout.NoTimeout)
-    return _start_file_sink(totals, out, checkpoint, available_now)
+                          available_now: bool = True) -> StreamingQuery:
+    """Running valid lines and greatest ts per user id ('' and null are users)."""
+    events = ef.typed_events(ef.parse_event_lines(lines))
+    return _start_totals(events.select(F.col("userId").alias("key"), "ts"), out, checkpoint, available_now)
+
+
+ACTIVE_SCHEMA = "day date, kind string, id string"
+
+
+def _batch_distinct():
+    """Drop repeated rows within each Arrow batch before the shuffle."""
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+    return distinct_in_batch
+
+
+def start_daily_active(lines: DataFrame, out: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Append every user and session once for each UTC day on which it is active.
+
+    Lines without a user, session or time, or with a time outside the years 1 to 9999,
+    are left out. Days stay open for late lines, so the state keeps one entry per row written.
+    """
+    events = ef.typed_events(ef.parse_event_lines(lines)).where(
+        (F.col("userId") != F.lit("")) & F.col("sessionId").isNotNull() & F.col("ts").between(FIRST_TS, LAST_TS))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / F.lit(DAY_MS)).cast("int"))
+    active = F.inline(F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("userId").alias("id")),
+        F.struct(F.lit("session").alias("kind"), F.col("sessionId").cast("string").alias("id"))))
+    seen = events.select(day.alias("day"), active).mapInArrow(_batch_distinct(), ACTIVE_SCHEMA)
+    return _start_file_sink(seen.dropDuplicates(["day", "kind", "id"]), out, checkpoint, available_now)
+
+
+def daily_active(spark: SparkSession, out: str) -> DataFrame:
+    """Users and sessions per day from what :func:`start_daily_active` wrote."""
+    return spark.read.schema(ACTIVE_SCHEMA).parquet(out).groupBy("day").agg(
+        F.count_if(F.col("kind") == "user").alias("users"), F.count_if(F.col("kind") == "session").alias("sessions"))
 
 
 def _start_file_sink(totals: DataFrame, out: str, checkpoint: str,
@@ -147,26 +170,16 @@ def _start_file_sink(totals: DataFrame, out: str, checkpoint: str,
 
 
 def compact_totals(spark: SparkSession, out: str, dest: str) -> None:
-    """Maintenance: write only the latest total of every (key, salt) group of
-    the running totals in ``out`` to the new folder ``dest``. Readers can use
-    ``dest`` in place of ``out`` for everything up to now; the stream keeps
-    appending to ``out``."""
-    table = spark.read.parquet(out)
-    others = [c for c in table.columns if c not in ("key", "salt", "n")]
-    (table.groupBy("key", "salt").agg(F.max("n").alias("n"), *[F.max(c).alias(c) for c in others])
-     .write.mode("errorifexists").parquet(dest))
+    """Maintenance: write only the latest total of every key of the running totals in
+    ``out`` to the new folder ``dest``. Readers can use ``dest`` in place of ``out`` for
+    everything up to now; the stream keeps appending to ``out``."""
+    latest_totals(spark, out).write.mode("errorifexists").parquet(dest)
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The final total per key from the appended running totals: the latest
-    total of each (key, salt) group is its largest, as counts only grow, and a
-    key's total is the sum over its salt groups (its latest ts the greatest)."""
-    table = spark.read.parquet(out)
-    others = [c for c in table.columns if c not in ("key", "salt", "n")]
-    per_group = table.groupBy("key", "salt").agg(
-        F.max("n").alias("n"), *[F.max(c).alias(c) for c in others])
-    return per_group.groupBy("key").agg(
-        F.sum("n").alias("n"), *[F.max(c).alias(c) for c in others])
+    """The final total per key from the appended running totals: the largest, as
+    counts only grow."""
+    return spark.read.parquet(out).groupBy("key").agg(F.max("n").alias("n"), F.max("last_ts").alias("last_ts"))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -179,7 +192,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", required=True, help="folder for tables and checkpoints")
     parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     parser.add_argument("--counts", action="store_true", help="also keep the running counts")
-    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--max-files-per-trigger", type=int, default=FILES_PER_TRIGGER)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("cadence-feed-stream").getOrCreate()
     queries = [start_ingest(read_feed_stream(spark, args.feed, args.max_files_per_trigger),

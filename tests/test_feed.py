@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cadence.functions.time import hour_of_day
 from cadence.plans import feed_jobs as FJ
 from cadence.sources import event_feed as ef
+from cadence.sources.tables import user_log
 from cadence.streaming import feed_stream as fs
 from tests.conftest import assert_matches_sql, data_dir
 
@@ -172,6 +173,8 @@ def test_stream_jobs_survive_restart(spark):
         fs.start_plays_per_hour(stream, f"{out}/plays", f"{out}/ck-plays").awaitTermination()
         stream = fs.read_feed_stream(spark, landing, max_files_per_trigger=1)
         fs.start_events_per_user(stream, f"{out}/users", f"{out}/ck-users").awaitTermination()
+        stream = fs.read_feed_stream(spark, landing, max_files_per_trigger=1)
+        fs.start_daily_active(stream, f"{out}/days", f"{out}/ck-days").awaitTermination()
 
     # two files arrive, the jobs run and stop; the third arrives, they restart twice
     for i in range(2):
@@ -198,6 +201,37 @@ def test_stream_jobs_survive_restart(spark):
     want_users = {r.userId: (r.n, r.t) for r in expected.groupBy("userId")
                   .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("t")).collect()}
     assert users == want_users
+    known = expected.where("userId != '' AND sessionId IS NOT NULL AND ts BETWEEN -62135596800000 AND 253402300799999")
+    want_days = known.groupBy(F.to_date(F.timestamp_millis("ts")).alias("day")).agg(
+        F.count_distinct("userId"), F.count_distinct("sessionId"))
+    assert sorted(map(tuple, fs.daily_active(spark, f"{out}/days").collect())) == sorted(map(tuple, want_days.collect()))
+
+
+def test_running_totals_keep_large_times_beside_missing_ones(spark):
+    out = tempfile.mkdtemp(prefix="feed-times-")
+    # lines made up for the test
+    values = ['{"userId": "u", "ts": 9007199254740993}', '{"userId": "u"}', '{"userId": "v"}']
+    lines = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], fs.FEED_SCHEMA)
+    lines.write.parquet(f"{out}/feed")
+    fs.start_events_per_user(fs.read_feed_stream(spark, f"{out}/feed"), f"{out}/users", f"{out}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in fs.latest_totals(spark, f"{out}/users").select("key", "n", "last_ts").collect())
+    assert got == [("u", 2, 9007199254740993), ("v", 1, None)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merging_a_feed_twice_changes_nothing(spark, scale):
+    log = user_log(spark, data_dir(scale))
+    feed = ef.typed_events(ef.parse_event_lines(FJ.event_lines(spark, data_dir(scale))))
+    out = tempfile.mkdtemp(prefix="feed-merge-")
+    first = FJ.merge_events(log, feed, f"{out}/once")
+    once = spark.read.parquet(f"{out}/once").drop("known", "copies")
+    inputs = log.unionByName(feed.select(*log.columns))
+    assert once.count() == once.distinct().count() == inputs.distinct().count()
+    assert inputs.subtract(once).count() == 0
+    assert first["added"] == feed.select(*log.columns).subtract(log).count()
+    assert first["repeats"] == inputs.count() - once.count()
+    assert FJ.merge_events(once, feed, f"{out}/twice")["added"] == 0
+    assert spark.read.parquet(f"{out}/twice").count() == once.count()
 
 
 # ---- generated lines -------------------------------------------------------------
