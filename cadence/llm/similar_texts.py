@@ -13,7 +13,7 @@ signs for its own band of sizes and for the next.
 From a similarity of 90 percent this finds every link. Below, parts hold few shingles, and
 a signature of hardly any would make nearly all texts candidates. Then small sets are cut into
 longer parts of six, of which three sign. Two sets that link also share one of their
-first shingles in any fixed order, so in sets of under ``SMALL`` shingles a signature of under five is
+first shingles in any fixed order, so in bands that start under ``SMALL`` shingles a signature of under five is
 joined to each of these, and still no link is lost. Larger sets leave such signatures out: a pair
 is missed only if all its common signatures, dozens to hundreds, are so short.
 
@@ -47,7 +47,7 @@ from cadence.sources.tables import read_table
 BLOCK = 1000
 #: Percentage below which signatures get so short that those of under five shingles do not sign alone.
 SHORT = 90
-#: Size of a set below which its short signatures sign together with its first shingles.
+#: Lowest size of a band below which short signatures sign together with a set's first shingles.
 SMALL = 100
 #: Shingles that are compared at once.
 COLUMNS = 4000
