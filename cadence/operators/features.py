@@ -7,6 +7,7 @@ statistics are plain group-bys so they scale with the number of documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import (
@@ -128,6 +129,37 @@ def idf_weight(tf: Column, df: Column, n_docs: int) -> Column:
     return tf * F.log((F.lit(float(n_docs)) + 1.0) / (df + F.lit(1.0)))
 
 
+def search(docs: DataFrame, phrase: str, k: int, doc_id: str = "Id", text: str = "Body") -> DataFrame:
+    """The ``k`` documents most similar to ``phrase``: (doc_id, score), best first.
+
+    The score is the cosine of the TF-IDF vectors over all tokens. Copies of a document
+    lengthen its vector but don't turn it, so they need no removal. Document frequencies are
+    joined by term, where rows of a frequent term may be split over tasks; only the phrase's
+    own weights are collected and broadcast.
+    """
+    tokenized = docs.select(doc_id, tokens(text).alias("words"))
+    frequency = (tokenized.select(F.explode(F.array_distinct("words")).alias("term"))
+                 .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    n_docs = docs.count()
+    asked = (docs.sparkSession.range(1).select(F.explode(tokens(F.lit(phrase))).alias("term"))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("tf")))
+    weights = [(r["term"], r["weight"]) for r in frequency.join(F.broadcast(asked), "term").select(
+        "term", idf_weight(F.col("tf"), F.col("df"), n_docs).alias("weight")).collect()]
+    known = {term for term, _ in weights}
+    absent = [r["tf"] * math.log(n_docs + 1.0) for r in asked.collect() if r["term"] not in known]
+    length = math.hypot(*(w for _, w in weights), *absent)
+    wanted = docs.sparkSession.createDataFrame(weights, "term string, asked double")
+
+    counts = (tokenized.where(F.arrays_overlap("words", F.array(*map(F.lit, sorted(known))).cast("array<string>")))
+              .select(doc_id, F.explode("words").alias("term")).groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf")))
+    weight = idf_weight(F.col("tf"), F.col("df"), n_docs)
+    return (counts.join(frequency, "term").join(F.broadcast(wanted), "term", "left").groupBy(doc_id)
+            .agg(F.sum(weight * F.col("asked")).alias("dot"), F.sqrt(F.sum(weight * weight)).alias("length"))
+            .where("dot > 0")
+            .select(doc_id, F.least(F.col("dot") / (F.col("length") * F.lit(length)), F.lit(1.0)).alias("score"))
+            .orderBy(F.desc("score"), F.asc(doc_id)).limit(k))
+
+
 def vectorizer_from(vocabulary: Sequence[str], words: str = "words",
                     out: str = "tf") -> CountVectorizerModel:
     """A count vectoriser over a fixed, ordered vocabulary."""

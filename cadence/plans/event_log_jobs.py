@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.functions.time import hour_of_day
-from cadence.operators import events as ev
+from cadence.operators import artists, churn, events as ev
 from cadence.operators.profile import describe_columns, schema_report
 from cadence.session import fresh_folder
 from cadence.sources.csv_files import read_csv_text, write_csv
@@ -483,3 +483,39 @@ def event_log_sql_quiz(spark: SparkSession, folder: str) -> DataFrame:
     answer = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer")
     return reduce(DataFrame.unionByName, (
         rows.select(F.lit(name).alias("question"), answer) for name, rows in results.items()))
+
+
+def similar_artists(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each artist the ``k`` others whose listeners overlap most with theirs."""
+    return artists.similar_artists(ev.clean_log(user_log(spark, folder)), k)
+
+
+SIMILAR_ARTISTS_SQL = """
+WITH l AS (SELECT DISTINCT userId, artist FROM user_log
+           WHERE userId <> '' AND sessionId IS NOT NULL AND page = 'NextSong' AND artist IS NOT NULL),
+     n AS (SELECT artist, count(*) AS listeners FROM l GROUP BY artist),
+     p AS (SELECT a.artist, b.artist AS similar_artist, count(*) AS shared
+           FROM l a JOIN l b ON a.userId = b.userId AND a.artist <> b.artist GROUP BY 1, 2),
+     s AS (SELECT p.*, shared / (x.listeners + y.listeners - shared) AS similarity
+           FROM p JOIN n x ON p.artist = x.artist JOIN n y ON p.similar_artist = y.artist)
+SELECT artist, CAST(row_number() OVER (PARTITION BY artist ORDER BY similarity DESC, similar_artist) AS INTEGER) AS rank,
+       similar_artist, shared, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each user cancels, from what they did before cancelling.
+
+    Writes the users' features once, fits on them, writes the scores and logs how many are right.
+    """
+    out = fresh_folder(spark, "churn-prediction")
+    users = churn.user_behaviour(ev.clean_log(user_log(spark, folder)))
+    users.write.parquet(f"{out}/behaviour")
+    behaviour = spark.read.schema("userId string, churned int, features array<double>").parquet(f"{out}/behaviour")
+    churn.churn_probabilities(behaviour).write.parquet(f"{out}/scores")
+    scores = spark.read.schema("userId string, churned int, probability double").parquet(f"{out}/scores")
+    right = (F.col("probability") >= 0.5) == (F.col("churned") == 1)
+    report = scores.agg(F.count_if(right).alias("correct"), F.count(F.lit(1)).alias("users")).first()
+    log.info("churn: %d of %d users predicted correctly", report["correct"], report["users"])
+    return scores

@@ -364,3 +364,30 @@ WITH tf AS ({_TF}),
 SELECT tf.Id, tf.term, tf.tf * ln((n.n + 1.0) / (d.df + 1.0)) AS weight
 FROM tf JOIN d ON tf.term = d.term, n
 """
+
+
+def question_search(spark: SparkSession, folder: str, phrase: str = "null value error in string function",
+                    k: int = 10) -> DataFrame:
+    """The ``k`` questions whose bodies match a phrase best: Id, Title, score, best first."""
+    docs = questions(spark, folder)
+    best = fe.search(docs, phrase, k)
+    return (docs.select("Id", "Title").join(F.broadcast(best), "Id").dropDuplicates(["Id"])
+            .select("Id", "Title", "score").orderBy(F.desc("score"), F.asc("Id")))
+
+
+QUESTION_SEARCH_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS rid, Id, {_TOKENS} AS toks FROM questions),
+     d AS (SELECT term, count(DISTINCT rid) AS df FROM (SELECT rid, unnest(toks) AS term FROM docs) GROUP BY term),
+     n AS (SELECT count(*) AS n FROM questions),
+     asked AS (SELECT unnest(['null', 'value', 'error', 'in', 'string', 'function']) AS term),
+     q AS (SELECT asked.term, ln((n + 1.0) / (coalesce(df, 0) + 1.0)) AS asked FROM asked LEFT JOIN d USING (term), n),
+     tf AS (SELECT Id, term, count(*) AS tf FROM
+            (SELECT Id, unnest(toks) AS term FROM docs WHERE rid IN (SELECT min(rid) FROM docs GROUP BY Id)) GROUP BY ALL),
+     w AS (SELECT Id, term, tf * ln((n + 1.0) / (df + 1.0)) AS weight FROM tf JOIN d USING (term), n),
+     s AS (SELECT Id, sum(weight * asked) / nullif(sqrt(sum(weight * weight)) * (SELECT sqrt(sum(asked * asked)) FROM q), 0)
+                  AS score
+           FROM w LEFT JOIN q USING (term) GROUP BY Id)
+SELECT s.Id, t.Title, score
+FROM s JOIN (SELECT DISTINCT Id, Title FROM questions) t USING (Id)
+WHERE score > 0 ORDER BY score DESC, s.Id LIMIT 10
+"""

@@ -32,6 +32,7 @@ WITH_SQL = [
     ("question_vocabulary", Q.QUESTION_VOCABULARY_SQL),
     ("term_frequencies", Q.TERM_FREQUENCIES_SQL),
     ("tf_idf_weights", Q.TF_IDF_WEIGHTS_SQL),
+    ("question_search", Q.QUESTION_SEARCH_SQL),
 ]
 
 
