@@ -35,7 +35,7 @@ PATTERNS = {
     ASSIGN: r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     ACCESS: r"AKIA[A-Z0-9]{16,}",
     HEX: r"[0-9a-f]{24,}",
-    KEY: r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    KEY: r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
     ENDPOINT: r"https?://[^\x00-\x20\"'<>]+|(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?(?![\d.])",
 }
 #: The shortest value that makes an assignment a secret.

@@ -50,6 +50,16 @@ def test_secrets_and_linked_parts(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_keys_of_settings_are_linked(spark):
+    # The credentials are made up for the test.
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\nDB_URL=https://db.test/x\n"
+    docs = spark.createDataFrame([(0, text), (1, f"CHECKSUM={KEY}")], "doc_id long, text string")
+    found = {r.doc_id: [text[s.start:s.end] for s in r.base + r.linked] for r in find_secrets(docs).collect()}
+    assert found == {0: [ACCESS, KEY, "https://db.test/x"], 1: []}
+    assert {r.doc_id: r.text for r in redact(docs).collect()} == {
+        0: "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nDB_URL=[secret]\n", 1: f"CHECKSUM={KEY}"}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([*CONTROL, "<", "\\", "[", "|", "s>", "x"]), max_size=8).map("".join))
 def test_escaping_is_reversible(text):
