@@ -114,6 +114,24 @@ class Signatures:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def sign_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The signatures of all texts of a task, with the names of their sets.
+
+    Each different set signs once, so copies do not pile up where a signature's rows meet.
+    """
+    signatures, signed = Signatures(percent), set()
+    for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        items = [shingles(t, width) for t in batch.column("text").to_pylist()]
+        sets = {xxhash.xxh3_64_intdigest(s.tobytes()): s for s in items}
+        fresh = [name for name in sets if name not in signed and len(sets[name])]
+        signed.update(fresh)
+        if fresh:
+            found = [signatures(sets[name]) for name in fresh]
+            names = np.repeat(np.array(fresh, np.uint64), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64)), pa.array(names.view(np.int64))], names=["signature", "name"])
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first set that it reaches through links among these sets."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -155,16 +173,6 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(np.array(names, np.uint64).view(np.int64))], names=["id", "n_shingles", "name"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent)
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            sets = [shingles(t, width) for t in batch.column("text").to_pylist()]
-            found = [signatures(s) if len(s) else s for s in sets]
-            names = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)),
-                 pa.array(np.repeat(names, [len(f) for f in found]).view(np.int64))], names=["signature", "name"])
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = [shingles(t, width).tobytes() for t in batch.column("text").to_pylist()]
@@ -185,8 +193,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     same = Window.partitionBy("signature")
     candidates = fresh_folder(spark, "candidates")
-    (texts.select("text").mapInArrow(sign, "signature long, name long").withColumn("hub", F.min("name").over(same))
-     .where("hub != name").select("name", "hub").distinct().write.parquet(candidates))
+    (texts.select("text").mapInArrow(lambda batches: sign_sets(batches, width, percent), "signature long, name long")
+     .withColumn("hub", F.min("name").over(same)).where("hub != name").select("name", "hub").distinct().write.parquet(candidates))
     families = components(spark.read.schema("name long, hub long").parquet(candidates)).withColumnRenamed("node", "name")
     members = families.unionByName(families.select(F.col("component").alias("name"), "component").distinct())
 

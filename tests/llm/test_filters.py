@@ -10,6 +10,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.llm.components import components
@@ -17,7 +18,7 @@ from cadence.llm.exact_dedup import DUPLICATE_DOCUMENTS_SQL, DigestIndex, drop_d
 from cadence.llm.quality_classifier import fit, score
 from cadence.llm.quality_rules import RULES, judge, keep_passing, order_rules
 from cadence.llm.repeated_passages import remove_repeated
-from cadence.llm.similar_texts import Signatures, keep_one_of_each, similar_texts
+from cadence.llm.similar_texts import Signatures, keep_one_of_each, sign_sets, similar_texts
 from cadence.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, kept string"  # one column has the name of a result
@@ -158,6 +159,16 @@ def test_repeated_passages_match_all_windows(spark, odd):
     assert remove_repeated(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [90, 80])
+def test_copies_sign_once(percent):
+    one, other = prose(1, 60), prose(2, 60)
+    signed = lambda *batches: [row for b in sign_sets((pa.record_batch({"text": t}) for t in batches), 3, percent)
+                               for row in zip(*(c.to_pylist() for c in b.columns))]
+    single = signed([one, other])
+    assert len({name for _, name in single}) == 2
+    assert signed([one, "", one.upper(), other] * 600, [None, ""], [one, other]) == single
+
+
 def test_small_linked_sets_always_share_a_signature():
     rng, signatures = np.random.default_rng(5), Signatures(80)
     for size in [5, 10, 15, 25, 30, 40] * 60:
