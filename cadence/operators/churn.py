@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from cadence.operators.events import PLAY_PAGE
+from cadence.operators.models import ScoringRegression
 from cadence.operators.selection import fold_column
 
 CHURN_PAGE = "Cancellation Confirmation"
@@ -54,7 +54,7 @@ def churn_probabilities(users: DataFrame, folds: int = 5, reg_param: float = 0.0
     if churned in (0, total):
         return data.select(*columns, F.lit(float(churned > 0)).alias("probability"))
 
-    model = LogisticRegression(labelCol="churned", regParam=reg_param, family="binomial")
+    model = ScoringRegression(labelCol="churned", regParam=reg_param, family="binomial")
     data = data.withColumn("features", array_to_vector("features"))
     scored = []
     for fold, (size, positive) in sorted(sizes.items()):

@@ -7,7 +7,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.storagelevel import StorageLevel
 
 from cadence.operators.features import top_terms
+from cadence.session import fresh_folder
 
 
 # ---- regression ---------------------------------------------------------------
@@ -67,7 +68,24 @@ def cluster_sizes(spark: SparkSession, model, data: DataFrame) -> DataFrame:
             .select("center", "size").orderBy("center"))
 
 
-# ---- the tag classifier ----------------------------------------------------------
+# ---- classifiers ------------------------------------------------------------------
+
+class ScoringRegression(LogisticRegression):
+    """Logistic regression whose fitted model can always score.
+
+    A freshly fitted model of two classes keeps its training summary, which refers to the
+    session. Once any job of the session has used an ``Observation``, the session can't be
+    sent to executors and scoring fails. A model that was saved and loaded has no summary.
+    """
+
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        model = super()._fit(dataset)
+        if model.numClasses > 2:
+            return model
+        folder = fresh_folder(dataset.sparkSession, "regression")
+        model.save(folder)
+        return LogisticRegressionModel.load(folder)
+
 
 class TopTermsVectorizer(Estimator, HasInputCol, HasOutputCol):
     """Term counts over the ``vocabSize`` most frequent terms of the fitting data.
@@ -106,8 +124,8 @@ def tag_classifier(vocab_size: int = 1000, reg_param: float = 0.0, max_iter: int
     """
     vectorizer = TopTermsVectorizer(inputCol=words, outputCol="tf", vocabSize=vocab_size)
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
-                            regParam=reg_param, elasticNetParam=0.0, family="auto")
+    lr = ScoringRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
+                           regParam=reg_param, elasticNetParam=0.0, family="auto")
     return Pipeline(stages=[vectorizer, idf, lr]), vectorizer, lr
 
 
@@ -143,9 +161,9 @@ class TagClassifier(Estimator):
         idf = IDF(inputCol="tf", outputCol="features").fit(counts.transform(dataset))
         return counts, idf
 
-    def _regression(self, reg_param: float, max_iter: int) -> LogisticRegression:
-        return LogisticRegression(featuresCol="features", labelCol=self.label, maxIter=max_iter,
-                                  regParam=reg_param, elasticNetParam=0.0, family="auto")
+    def _regression(self, reg_param: float, max_iter: int) -> ScoringRegression:
+        return ScoringRegression(featuresCol="features", labelCol=self.label, maxIter=max_iter,
+                                 regParam=reg_param, elasticNetParam=0.0, family="auto")
 
     def _fit(self, dataset: DataFrame):
         counts, idf = self._featurize(dataset, self.getOrDefault(self.vocabSize))

@@ -8,9 +8,9 @@ import random
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
-from cadence.operators import features as fe
+from cadence.operators import churn, features as fe
 from cadence.operators import models as mo
 from cadence.operators import selection as se
 from cadence.plans import model_jobs as M
@@ -151,3 +151,18 @@ def test_train_eval_scores_only_test_rows(spark):
     assert sorted(r.Id for r in scored) == test_ids
     assert {r.prediction for r in scored} <= train_labels
     assert sum(r.label == r.prediction for r in scored) / len(scored) >= 0.8
+
+
+def test_two_class_models_score_after_an_observation(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 3
+    words = [(i, ["red", "fox"] if i % 2 else ["blue", "dog"], float(i % 2)) for i in range(40)]
+    docs = spark.createDataFrame(words, "Id long, words array<string>, label double").withColumn("fold", F.col("Id").cast("int") % 3)
+    pipeline, _, _ = mo.tag_classifier(vocab_size=4)
+    tuned, _ = M.tune_tag_classifier(docs.drop("fold"), [4], [0.0, 0.1])
+    for model in (pipeline.fit(docs), mo.TagClassifier(vocabSize=4).fit(docs), tuned):
+        assert model.transform(docs).where("label = prediction").count() == 40
+    users = docs.select(F.col("Id").cast("string").alias("userId"), F.col("label").cast("int").alias("churned"),
+                        F.array("label").alias("features"))
+    assert churn.churn_probabilities(users).where("(probability > 0.5) = (churned = 1)").count() == 40
