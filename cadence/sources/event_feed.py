@@ -5,8 +5,8 @@ when it is exactly one JSON object (surrounding white space aside); it is
 *valid* when it is well formed and every known field is absent, null or of
 its declared JSON type. Parsing uses Spark's variant type, which keeps the JSON
 type of every value, so a quoted number is told apart from a number and a
-number from a string. Field names match case-insensitively; unknown keys are
-ignored; JSON escapes are decoded; strings are kept exactly.
+number from a string. Field names match case-insensitively; of a repeated field the last
+value counts; unknown keys are ignored; JSON escapes are decoded; strings are kept exactly.
 
 Everything here is a column expression evaluated row by row on executors, so
 it parallelises with the input and needs no shuffle.
@@ -65,49 +65,44 @@ EVENT_COLUMNS = ["line_id", "received_at"] + [f.column for f in EVENT_FIELDS]
 DECLARED_SCHEMA = ", ".join(f"{f.key} {SPARK_TYPE[f.kind]}" for f in EVENT_FIELDS)
 
 
-def json_value(value: Column | str = "value") -> Column:
-    """The line as a variant, or null unless it is exactly one JSON value.
+#: Reading options that accept JSON and nothing else.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    A JSON parser stops after the first complete value, so trailing text would
-    go unnoticed. The line is therefore parsed twice, inside ``[ ... ]`` and
-    inside ``{"k": ... }``, and both must succeed. After the first value the
-    array expects ``,`` or ``]`` and the object expects ``,`` or ``}``: a ``]``
-    breaks the object, a ``}`` the array, any other text both, and after a
-    comma the array wants a value where the object wants a ``"key": value``
-    pair, which no text is at once.
+
+def json_object(value: Column | str = "value", kind: str = "variant") -> Column:
+    """The line's JSON object as a map of ``kind``, or null unless the line is exactly one JSON object.
+
+    A key that is repeated occurs in the map as often as in the line. A JSON parser stops
+    after the first complete value, so trailing text would go unnoticed. The line is therefore
+    parsed twice, inside ``[ ... ]`` and inside ``{"k": ... }``, and both must succeed. After the
+    first value the array expects ``,`` or ``]`` and the object expects ``,`` or ``}``: a ``]``
+    breaks the object, a ``}`` the array, any other text both, and after a comma the array wants a
+    value where the object wants a ``"key": value`` pair, which no text is at once.
     """
     v = F.col(value) if isinstance(value, str) else value
-    as_array = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), v, F.lit("}")))
-    return F.when(as_member.isNotNull(), F.try_variant_get(as_array, "$[0]", "variant"))
+    as_array = F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<map<string,{kind}>>", _STRICT)
+    as_member = F.from_json(F.concat(F.lit('{"k":'), v, F.lit("}")), "map<string,map<string,string>>", _STRICT)
+    return F.when(as_member.isNotNull() & (F.size(as_array) == 1), F.get(as_array, F.lit(0)))
 
 
 def is_single_object(value: Column | str = "value") -> Column:
     """True when the line is exactly one JSON object (surrounding white space aside)."""
-    return F.coalesce(F.schema_of_variant(json_value(value)).startswith("OBJECT<"), F.lit(False))
-
+    return json_object(value, "string").isNotNull()
 
-def single_object(value: Column | str = "value") -> Column:
-    """The line's JSON object as ``map<string, variant>``, or null unless the line
-    is exactly one JSON object."""
-    return F.try_variant_get(json_value(value), "$", "map<string,variant>")
 
+def variant_type(x: Column) -> Column:
+    """The variant's type name: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID ..."""
+    return F.schema_of_variant(x)
 
-def fold_keys(obj: Column) -> Column:
-    """The object with lower-cased key names, so fields match ignoring case.
 
-    Null when two keys differ only in case: such a line names a field twice and
-    cannot be read unambiguously.
-    """
-    keys = F.map_keys(obj)
-    lowered = F.transform(keys, lambda k: F.lower(k))
-    unique = F.size(F.array_distinct(lowered)) == F.size(keys)
-    return F.when(unique, F.map_from_arrays(lowered, F.map_values(obj)))
+def _values_of(field: FeedField) -> Column:
+    """All values of a field in a line's entries, whose keys are in lower case."""
+    named = F.filter("_entries", lambda e: e["key"] == F.lit(field.key.lower()))
+    return F.transform(named, lambda e: e["value"])
 
 
-def variant_type(x: Column) -> Column:
-    """The variant's type name: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID ..."""
-    return F.schema_of_variant(x)
+def _has_type(kind: str):
+    return lambda x: _type_ok(x, kind)
 
 
 def _type_ok(x: Column, kind: str) -> Column:
@@ -131,7 +126,7 @@ def _type_pattern(kind: str) -> str:
 # object, when the line is an object whose keys are all exact field names and
 # whose values all have their field's JSON type. Together with the line also
 # parsing inside ``[ ... ]`` it proves the line is that one object and nothing
-# more (see ``json_value``).
+# more (see ``json_object``).
 _FIELD = "(?:" + "|".join(f"{re.escape(f.key)}: {_type_pattern(f.kind)}" for f in EVENT_FIELDS) + ")"
 KNOWN_MEMBER_PATTERN = f"^OBJECT<k: OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>>$"
 
@@ -148,9 +143,9 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     of an object) proves that every key is a field of its JSON type, the
     second parse inside ``[ ... ]`` proves nothing follows the object, and the
     fields are read by ``from_json`` with the declared schema (nothing is
-    coerced, the types being proved). Other lines (unknown keys, field names in
-    another letter case, anything malformed) are read through a map with
-    case-folded keys.
+    coerced, the types being proved). Other lines (unknown or repeated keys, field names in
+    another letter case, anything malformed) are read through their keys in lower
+    case. If a field comes more than once, all its values need its type and the last one counts.
     """
     member = F.try_parse_json(F.concat(F.lit('{"k":'), F.col("value"), F.lit("}")))
     in_array = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
@@ -159,24 +154,21 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     fast = pattern_ok & in_array.isNotNull()
     staged = lines.select("line_id", "received_at", "value", fast.alias("_fast"))
     # only lines that fail the one-pattern check are parsed again, exactly
-    staged = staged.withColumn("_v", F.when(~F.col("_fast"), json_value("value")))
-    schema = F.schema_of_variant(F.col("_v"))
-    staged = staged.withColumn("_object", F.coalesce(schema.startswith("OBJECT<"), F.lit(False)))
-    folded = F.when(~F.col("_fast") & F.col("_object"),
-                    fold_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")))
-    staged = staged.withColumn("_folded", folded)
-    slow_values = {f.column: F.col("_folded")[F.lit(f.key.lower())] for f in EVENT_FIELDS}
-    slow_ok = F.col("_folded").isNotNull()
+    staged = staged.withColumn("_object", F.when(~F.col("_fast"), json_object("value")))
+    staged = staged.withColumn("_entries", F.transform(F.map_entries("_object"), lambda e: F.struct(
+        F.lower(e["key"]).alias("key"), e["value"].alias("value"))))
+    values = {f: _values_of(f) for f in EVENT_FIELDS}
+    slow_ok = F.col("_object").isNotNull()
     for f in EVENT_FIELDS:
-        slow_ok = slow_ok & _type_ok(slow_values[f.column], f.kind)
-    valid = F.col("_fast") | (F.col("_object") & F.coalesce(slow_ok, F.lit(False)))
+        slow_ok = slow_ok & F.forall(values[f], _has_type(f.kind))
+    valid = F.col("_fast") | F.coalesce(slow_ok, F.lit(False))
     staged = staged.withColumn("valid", valid)
     staged = staged.withColumn(
         "_read", F.when(F.col("_fast"), F.from_json(F.col("value"), DECLARED_SCHEMA)))
     typed = []
     for f in EVENT_FIELDS:
         fast = F.col("_read").getField(f.key)
-        slow = F.try_variant_get(slow_values[f.column], "$", SPARK_TYPE[f.kind])
+        slow = F.try_variant_get(F.try_element_at(values[f], F.lit(-1)), "$", SPARK_TYPE[f.kind])
         typed.append(F.when(F.col("_fast"), fast).when(F.col("valid"), slow).alias(f.column))
     return staged.select("line_id", "received_at", "value", "valid", *typed)
 
@@ -204,13 +196,13 @@ def inferred_key_types(lines: DataFrame) -> DataFrame:
     """The schema a JSON reader would infer from the well-formed lines.
 
     One row per key name as written (case-sensitive): ``bigint`` when every
-    non-null value is a JSON integer within 64 bits, ``double`` when all
+    non-null value, also of a repeated key, is a JSON integer within 64 bits, ``double`` when all
     non-null values are numbers and one has a fraction or exponent, ``boolean``
     when all are booleans, else ``string`` (also when all values are null).
     Keys are exploded per line and counted with partial aggregation, so the
     shuffle carries one row per key and partition.
     """
-    entries = (lines.select(F.explode(single_object("value")).alias("key", "v"))
+    entries = (lines.select(F.explode(json_object("value")).alias("key", "v"))
                .select("key", variant_type(F.col("v")).alias("t")))
     non_null = F.col("t") != F.lit(_NULL_TYPE)
     integer = F.col("t").isin(*_INTEGER_TYPES)

@@ -22,22 +22,23 @@ from tests.conftest import assert_matches_sql, data_dir
 _FIELDS = {f.key.lower(): f for f in ef.EVENT_FIELDS}
 
 
+def no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def python_reading(value):
     """The validity rules, written directly: a dict of typed fields, or None."""
     if value is None:
         return None
     text = value.strip()
-    try:
-        obj, end = json.JSONDecoder().raw_decode(text)
+    try:  # an object is a tuple of its pairs, so repeated keys stay
+        pairs, end = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=no_constant).raw_decode(text)
     except ValueError:
         return None
-    if end != len(text) or not isinstance(obj, dict):
-        return None
-    lowered = [k.lower() for k in obj]
-    if len(set(lowered)) != len(lowered):
+    if end != len(text) or not isinstance(pairs, tuple):
         return None
     out = {}
-    for key, x in obj.items():
+    for key, x in pairs:
         f = _FIELDS.get(key.lower())
         if f is None:
             continue
@@ -81,6 +82,12 @@ LINES = [
     '{"userId":"caf\\u00e9 \\"q\\"","artist":null,"length":1e3,"status":200}',
     '{"userId":"9","ts":3,"page":"Home"',
     '{}',
+    '{"userId":"a","userId":"b"}',
+    '{"ts":1,"TS":"2"}',
+    '{"extra":1,"extra":"x","page":"Home","page":null}',
+    '{"userId":"a"},{"userId":"b"}',
+    "{'userId':'a'}",
+    '{"length":NaN}',
 ]
 
 
@@ -104,7 +111,7 @@ def test_made_up_lines_follow_the_rules(made_up_feed):
     rows = ef.parse_event_lines(made_up_feed).collect()
     _compare(rows)
     valid = {r.line_id for r in rows if r.valid}
-    assert valid == {0, 1, 2, 3, 21, 23}
+    assert valid == {0, 1, 2, 3, 20, 21, 23, 24, 26}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -122,7 +129,7 @@ def test_corrupt_count_ignores_field_types(spark, made_up_feed):
 def _single_object(value):
     text = value.strip()
     try:
-        obj, end = json.JSONDecoder().raw_decode(text)
+        obj, end = json.JSONDecoder(parse_constant=no_constant).raw_decode(text)
     except ValueError:
         return None
     return obj if end == len(text) and isinstance(obj, dict) else None
