@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.functions.time import hour_of_day
-from cadence.operators import artists, churn, events as ev
+from cadence.operators import artists, churn, events as ev, hours, paths, users
 from cadence.operators.profile import describe_columns, schema_report
 from cadence.session import fresh_folder
 from cadence.sources.csv_files import read_csv_text, write_csv
@@ -510,8 +510,7 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     Writes the users' features once, fits on them, writes the scores and logs how many are right.
     """
     out = fresh_folder(spark, "churn-prediction")
-    users = churn.user_behaviour(ev.clean_log(user_log(spark, folder)))
-    users.write.parquet(f"{out}/behaviour")
+    churn.user_behaviour(ev.clean_log(user_log(spark, folder))).write.parquet(f"{out}/behaviour")
     behaviour = spark.read.schema("userId string, churned int, features array<double>").parquet(f"{out}/behaviour")
     churn.churn_probabilities(behaviour).write.parquet(f"{out}/scores")
     scores = spark.read.schema("userId string, churned int, probability double").parquet(f"{out}/scores")
@@ -519,3 +518,39 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     report = scores.agg(F.count_if(right).alias("correct"), F.count(F.lit(1)).alias("users")).first()
     log.info("churn: %d of %d users predicted correctly", report["correct"], report["users"])
     return scores
+
+
+def cancellation_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """What share of users still have their account so many days after their first event."""
+    return users.cancellation_survival(ev.clean_log(user_log(spark, folder)))
+
+
+CANCELLATION_SURVIVAL_SQL = f"""
+WITH l AS (SELECT userId, ts, page FROM user_log WHERE {_CLEAN} AND ts BETWEEN {ev.FIRST_TS} AND {ev.LAST_TS}),
+     u AS (SELECT min(ts) AS start, min(ts) FILTER (WHERE page = 'Cancellation Confirmation') AS gone FROM l GROUP BY userId),
+     d AS (SELECT CAST(floor((coalesce(gone, (SELECT max(ts) FROM l)) - start) / {ev.DAY_MS}) AS INTEGER) AS day,
+                  count(*) AS users, count(gone) AS cancelled FROM u GROUP BY 1),
+     r AS (SELECT day, CAST(sum(users) OVER (ORDER BY day DESC) AS BIGINT) AS at_risk, cancelled FROM d)
+SELECT *, product(1 - cancelled / at_risk) OVER (ORDER BY day) AS survival FROM r WHERE cancelled > 0
+"""
+
+
+def unusual_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock hours with far more or far fewer plays than usual at that time of day, such as outages."""
+    return hours.unusual_hours(user_log(spark, folder))
+
+
+UNUSUAL_HOURS_SQL = f"""
+WITH p AS (SELECT CAST(floor(ts / 3600000) AS BIGINT) AS hour, count(*) AS plays FROM user_log
+           WHERE page = 'NextSong' AND ts BETWEEN {ev.FIRST_TS} AND {ev.LAST_TS} GROUP BY 1),
+     e AS (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM p),
+     h AS (SELECT hour, coalesce(plays, 0) AS plays, (hour % 24 + 24) % 24 AS of_day FROM e LEFT JOIN p USING (hour)),
+     m AS (SELECT *, median(plays) OVER (PARTITION BY of_day) AS expected FROM h),
+     s AS (SELECT *, greatest(median(abs(plays - expected)) OVER (PARTITION BY of_day), 1) AS spread FROM m)
+SELECT hour * 3600000 AS hour_start, plays, expected, spread FROM s WHERE abs(plays - expected) > 5 * spread
+"""
+
+
+def frequent_page_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths through the pages that occur in at least a twentieth of all sessions."""
+    return paths.frequent_paths(ev.clean_log(user_log(spark, folder)))

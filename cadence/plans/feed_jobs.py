@@ -7,6 +7,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cadence.operators import users
+from cadence.operators.as_of import with_latest
+from cadence.operators.events import clean_log
 from cadence.session import fresh_folder
 from cadence.sources import event_feed as ef
 from cadence.sources.tables import event_lines, table_path, user_log
@@ -141,3 +144,38 @@ def event_log_merge(spark: SparkSession, folder: str) -> DataFrame:
     typed, _ = fs.read_ingested(spark, f"{out}/feed")
     merge_events(user_log(spark, folder), typed, f"{out}/merged")
     return spark.read.parquet(f"{out}/merged").drop("known", "copies")
+
+
+def sessions_by_gap_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening sessions per user over the feed read as a stream; 30 idle minutes end one."""
+    out = fresh_folder(spark, "sessions-stream")
+    stream = fs.read_feed_stream(spark, _feed_path(folder))
+    fs.start_sessions(stream, f"{out}/sessions", f"{out}/checkpoint").awaitTermination()
+    return fs.latest_sessions(spark, f"{out}/sessions")
+
+
+def tier_at_feed_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid feed line with the account tier that the event log last recorded for its user.
+
+    Shows events whose own tier disagrees. Of several tiers at one time the log's greatest text counts.
+    """
+    out = fresh_folder(spark, "tier-at-feed-event")
+    ingest_feed(event_lines(spark, folder), out)
+    typed, _ = fs.read_ingested(spark, out)
+    tiers = clean_log(user_log(spark, folder)).groupBy("userId", "ts").agg(F.max("level").alias("level"))
+    events = typed.select("line_id", "userId", "ts", "level")
+    return with_latest(events, tiers, "userId", "ts", "level", ("log_ts", "log_level"))
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a table of users with their latest known details from the event log, then update it with the feed.
+
+    The update reads the written table and the feed's events, not the log.
+    """
+    out = fresh_folder(spark, "user-profiles")
+    users.latest_details(clean_log(user_log(spark, folder))).write.parquet(f"{out}/from-log")
+    ingest_feed(event_lines(spark, folder), f"{out}/feed")
+    typed, _ = fs.read_ingested(spark, f"{out}/feed")
+    known = spark.read.parquet(f"{out}/from-log")
+    users.merge_details(known, users.latest_details(clean_log(typed))).write.parquet(f"{out}/updated")
+    return users.profiles(spark.read.parquet(f"{out}/updated"))

@@ -162,6 +162,76 @@ def daily_active(spark: SparkSession, out: str) -> DataFrame:
         F.count_if(F.col("kind") == "user").alias("users"), F.count_if(F.col("kind") == "session").alias("sessions"))
 
 
+# ---- sessions -------------------------------------------------------------------
+
+#: Idle time that ends a session.
+IDLE_MS = 1_800_000
+SESSION_SCHEMA = "userId string, start_ts bigint, end_ts bigint, events bigint, plays bigint"
+
+
+def _batch_sessions(idle_ms: int):
+    """Reduce each Arrow batch (userId, ts, plays) to the sessions that its rows form on their own."""
+    def sessions_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pandas().sort_values(["userId", "ts"])
+            starts = (rows["userId"] != rows["userId"].shift()) | (rows["ts"].diff() > idle_ms)
+            found = rows.groupby(starts.cumsum()).agg(
+                userId=("userId", "first"), start_ts=("ts", "min"), end_ts=("ts", "max"), events=("ts", "size"), plays=("plays", "sum"))
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+    return sessions_in_batch
+
+
+def _merged_sessions(idle_ms: int):
+    """State function: join a user's new sessions with the stored ones where the gap is short enough.
+
+    Emits the sessions that changed, and those that became part of an earlier one as ``gone``.
+    """
+    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = list(zip(*state.get)) if state.exists else []
+        fresh = [tuple(map(int, row)) for batch in batches
+                 for row in batch[["start_ts", "end_ts", "events", "plays"]].itertuples(index=False)]
+        merged: list[tuple[int, ...]] = []
+        for start, end, events, plays in sorted(known + fresh):
+            if merged and start - merged[-1][1] <= idle_ms:
+                first, last, n, songs = merged.pop()
+                start, end, events, plays = first, max(last, end), n + events, songs + plays
+            merged.append((start, end, events, plays))
+        state.update(tuple(map(list, zip(*merged))))
+        starts, before = {session[0] for session in merged}, set(known)
+        rows = [(key[0], *session, False) for session in merged if session not in before]
+        rows += [(key[0], *session, True) for session in known if session[0] not in starts]
+        yield pd.DataFrame(rows, columns=["userId", "start_ts", "end_ts", "events", "plays", "gone"])
+    return merge
+
+
+def start_sessions(lines: DataFrame, out: str, checkpoint: str, idle_ms: int = IDLE_MS, page: str = "NextSong",
+                   available_now: bool = True) -> StreamingQuery:
+    """Append each user's sessions, which end after ``idle_ms`` without an event, as they change.
+
+    Late lines may lengthen a session or join two, so sessions stay open: the state has four numbers for
+    each. Lines form sessions within their Arrow batch first, so a user with a third of the feed sends few rows.
+    Lines without a user or time, or with a time outside the years 1 to 9999, are left out.
+    """
+    events = ef.typed_events(ef.parse_event_lines(lines)).where(
+        (F.col("userId") != F.lit("")) & F.col("ts").between(FIRST_TS, LAST_TS))
+    played = F.coalesce((F.col("page") == F.lit(page)).cast("bigint"), F.lit(0).cast("bigint"))
+    parts = events.select("userId", "ts", played.alias("plays")).mapInArrow(_batch_sessions(idle_ms), SESSION_SCHEMA)
+    state = ", ".join(f"{name} array<bigint>" for name in ("starts", "ends", "events", "plays"))
+    sessions = parts.groupBy("userId").applyInPandasWithState(
+        _merged_sessions(idle_ms), f"{SESSION_SCHEMA}, gone boolean", state, "append", GroupStateTimeout.NoTimeout)
+    return _start_file_sink(sessions, out, checkpoint, available_now)
+
+
+def latest_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The sessions as they are now, from what :func:`start_sessions` wrote.
+
+    Sessions with one start only grow, until they may be gone, so the greatest row of each start is its last.
+    """
+    rows = spark.read.schema(f"{SESSION_SCHEMA}, gone boolean").parquet(out)
+    return (rows.groupBy("userId", "start_ts").agg(F.max(F.struct("gone", "end_ts", "events", "plays")).alias("last"))
+            .where(~F.col("last.gone")).select("userId", "start_ts", "last.end_ts", "last.events", "last.plays"))
+
+
 def _start_file_sink(totals: DataFrame, out: str, checkpoint: str,
                      available_now: bool) -> StreamingQuery:
     writer = totals.writeStream.format("parquet").option("checkpointLocation", checkpoint)
