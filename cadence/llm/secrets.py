@@ -20,9 +20,8 @@ are ignored, except by :func:`redact`, which leaves them unchanged.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.session import fresh_folder
@@ -42,30 +41,23 @@ PATTERNS = {
 ASSIGNED = 6
 SCOPE = 200
 
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Characters of a text that are looked through at once when it is put together anew.
+BLOCK = 1000
 
+_SPANS = "array<struct<start:int,kind:int,end:int>>"
+_MATCHES = "array<struct<kind:int,gap:int,size:int,counts:boolean>>"
 
-def spans_of(text: Column, kind: int) -> Column:
-    """The spans of one kind in a text, from the left.
 
-    The matches and the stretches between them add up to the text, so running sums of
-    their lengths give the places.
-    """
-    pattern, none = PATTERNS[kind], F.array().cast(_SPANS)
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+def matches_of(text: Column, kind: int) -> Column:
+    """The matches of one kind in a text, from the left: the characters before each, its own, and whether it counts."""
+    pattern = PATTERNS[kind]
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        counts = part["match"].isNotNull()
-        if kind == ASSIGN:
-            counts &= F.length(F.regexp_extract(part["match"], pattern, 2)) >= ASSIGNED
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(_SPANS)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def describe(gap: Column, match: Column) -> Column:
+        counts = F.length(F.regexp_extract(match, pattern, 2)) >= ASSIGNED if kind == ASSIGN else F.lit(True)
+        return F.struct(F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.length(match).alias("size"), counts.alias("counts"))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, begin, step, lambda done: done["spans"])).otherwise(none)
+    found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), describe)
+    return F.when(text.rlike(pattern), F.filter(found, lambda m: m["size"].isNotNull())).otherwise(F.array().cast(_MATCHES))
 
 
 def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
@@ -81,43 +73,62 @@ def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = SCOPE) -> DataFrame:
     """One row per input row: the id, ``text_hash``, and the sorted ``base`` and ``linked`` spans."""
     spark = docs.sparkSession
+
+    def written(df: DataFrame) -> DataFrame:
+        folder = fresh_folder(spark, "scanned")
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
     text = F.coalesce(F.col(text_col), F.lit(""))
-    merged = lambda kinds: F.array_sort(F.concat(*(spans_of(text, k) for k in kinds)))
-    scanned = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                          F.xxhash64(text).alias("text_hash"), merged((ASSIGN, ACCESS, HEX)).alias("base"),
-                          merged((KEY, ENDPOINT)).alias("weak"))
-    written = fresh_folder(spark, "scanned")
-    scanned.write.parquet(written)
-    scanned = spark.read.schema(scanned.schema).parquet(written)
-
-    parts = scanned.where(F.size("weak") > 0).select("row", F.inline(F.concat("base", "weak")))
+    scanned = written(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"),
+        F.concat(*(matches_of(text, kind) for kind in range(len(KINDS)))).alias("matches")))
+
+    # Matches and the stretches between them add up to the text, so running sums give their places.
+    matches = scanned.where(F.size("matches") > 0).select("row", F.posexplode("matches").alias("number", "m")).select("row", "number", "m.*")
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("number")).cast("int")
+    parts = written(matches.withColumn("end", end).where("counts").select("row", (F.col("end") - F.col("size")).alias("start"), "kind", "end"))
+
     access, keys = parts.where(F.col("kind") == ACCESS), parts.where(F.col("kind") == KEY)
     secrets = parts.where(F.col("kind").isin(ASSIGN, KEY))
     endpoints = _near(_near(parts.where(F.col("kind") == ENDPOINT), access, scope), secrets, scope)
-    linked = (_near(keys, access, scope).unionByName(endpoints).groupBy("row")
-              .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("linked")))
-    return scanned.join(linked, "row", "left").select(
-        F.col("id").alias(id_col), "text_hash", "base", F.coalesce("linked", F.array().cast(_SPANS)).alias("linked"))
+    reported = parts.where(F.col("kind").isin(ASSIGN, ACCESS, HEX)).unionByName(_near(keys, access, scope)).unionByName(endpoints)
+    spans = reported.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
+    chosen = lambda keep: F.coalesce(F.filter("spans", keep), F.array().cast(_SPANS))
+    return scanned.join(spans, "row", "left").select(
+        F.col("id").alias(id_col), "text_hash", chosen(lambda s: ~s["kind"].isin(KEY, ENDPOINT)).alias("base"),
+        chosen(lambda s: s["kind"].isin(KEY, ENDPOINT)).alias("linked"))
+
+
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text cut into blocks; only the blocks that hold them are read."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+    begin, block = start - first * BLOCK, lambda number: F.coalesce(F.get(blocks, number), F.lit(""))
+    return F.when(first == last, F.substring(block(first), begin + 1, end - start)).otherwise(F.concat(
+        F.substring(block(first), begin + 1, F.lit(BLOCK)), F.array_join(F.slice(blocks, first + 2, last - first - 1), ""),
+        F.substring(block(last), F.lit(1), end - last * BLOCK)))
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """The same rows with every secret in the text replaced by ``mark``."""
+    """The same rows with every secret in the text replaced by ``mark``; spans that overlap share one."""
     key = f"hash_{uuid.uuid4().hex[:12]}"  # no column of the input has this name
-    found = (find_secrets(docs, id_col, text_col).select(
-        F.col(id_col).alias(f"{key}_id"), F.col("text_hash").alias(key),
-        F.array_sort(F.concat("base", "linked")).alias(f"{key}_spans"))
-        .where(F.size(f"{key}_spans") > 0).dropDuplicates([f"{key}_id", key]))
-    text = F.col(text_col)
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        shown = F.when(span["start"] >= done["at"], F.concat(done["text"], before, F.lit(mark))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), shown.alias("text"))
-
-    clean = F.aggregate(f"{key}_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    same = (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(key)) & F.col(id_col).eqNullSafe(F.col(f"{key}_id"))
-    changed = docs.join(found, same, "left").withColumn(text_col, F.when(F.col(key).isNull(), text).otherwise(clean))
+    found = (find_secrets(docs, id_col, text_col).select(F.col(id_col).alias("id"), "text_hash", F.concat("base", "linked").alias("spans"))
+             .where(F.size("spans") > 0).dropDuplicates(["id", "text_hash"]).select("id", "text_hash", F.inline("spans")))
+    earlier = Window.partitionBy("id", "text_hash").orderBy("start", "kind", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(earlier), F.lit(0))
+    cuts = (found.withColumn("covered", covered).groupBy("id", "text_hash").agg(
+        F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start")))).alias(f"{key}_cuts"),
+        F.max("end").alias(f"{key}_end")).withColumnsRenamed({"id": f"{key}_id", "text_hash": key}))
+
+    def clean(blocks: Column) -> Column:
+        kept = F.transform(f"{key}_cuts", lambda cut: F.concat(_stretch(blocks, cut["covered"], cut["start"]), F.lit(mark)))
+        return F.concat(F.array_join(kept, ""), _stretch(blocks, F.col(f"{key}_end"), F.length(text_col)))
+
+    # The blocks are bound to a lambda's variable, so that the text is cut once.
+    blocks = F.regexp_extract_all(text_col, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    cleaned = F.transform(F.array(blocks), clean)[0]
+    same = (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col(key)) & F.col(id_col).eqNullSafe(F.col(f"{key}_id"))
+    changed = docs.join(cuts, same, "left").withColumn(text_col, F.when(F.col(key).isNull(), F.col(text_col)).otherwise(cleaned))
     return changed.select(*docs.columns)
 
 
