@@ -10,7 +10,8 @@ into as few sequences as possible, without cutting them again:
    linear program "cover the histogram with the fewest configurations" is solved by
    multiplicative weights: lengths that lag behind cost more, and a knapsack
    dynamic program finds the configuration that is worth most at these prices.
-3. The solution is rounded down to whole sequences, and the rest is packed by best fit.
+3. The solution is rounded down to whole sequences, and the rest is packed by best fit. The
+   prices also prove how few sequences any plan needs at least.
 4. Spark numbers the pieces of each length and looks up their places in the plan.
 
 A null text counts as empty and becomes a piece with the end id alone. Rows that
@@ -20,6 +21,8 @@ repeat an id are packed as rows of their own. An empty table gives an empty resu
 from __future__ import annotations
 
 import json
+import logging
+import math
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -35,6 +38,8 @@ from pyspark.sql import functions as F
 from cadence.session import fresh_folder
 from cadence.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts that are encoded before their pieces are handed on.
@@ -46,17 +51,17 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """A byte-level BPE vocabulary file as an encoder, once per process.
 
     The file writes each byte as a printable character: those that are printable as
-    themselves, the others from code point 256 on.
+    themselves, the others from code point 256 on. The file's special tokens count where their strings occur in a text.
     """
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, token)): rank
              for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_texts(docs: DataFrame, vocabulary_file: str, size: int = 2048, end_id: int = 0, id_col: str = "doc_id",
@@ -73,7 +78,7 @@ def cut_texts(docs: DataFrame, vocabulary_file: str, size: int = 2048, end_id: i
         for batch in (b.slice(i, CHUNK) for b in batches for i in range(0, b.num_rows, CHUNK)):
             rows, piece, start, ids = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                tokens = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                tokens = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 first = len(tokens) % size or size
                 for k, at in enumerate([0, *range(first, len(tokens), size)]):
                     rows.append(row)
@@ -104,11 +109,12 @@ def fill(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return worth, last
 
 
-def configurations(counts: np.ndarray, rounds: int, share: float = 0.5, rate: float = 4.0) -> dict[tuple[int, ...], float]:
+def configurations(counts: np.ndarray, rounds: int, share: float = 0.5, rate: float = 0.3) -> tuple[dict[tuple[int, ...], float], float]:
     """Approximate the configuration linear program over a histogram of lengths.
 
     Returns configurations (lengths, longest first) with fractional numbers of
-    sequences, which together cover no length more often than it occurs. In each round
+    sequences, which together cover no length more often than it occurs, and a lower bound: no plan
+    needs fewer sequences than all pieces cost, if no sequence can hold more than the price of one. In each round
     every length that is left, longest first, is joined by the pieces that the
     knapsack finds worth most in the room beside it, for a share of what is left of them
     all. Prices grow a little faster than length, since long pieces are the harder to place,
@@ -116,14 +122,16 @@ def configurations(counts: np.ndarray, rounds: int, share: float = 0.5, rate: fl
     that lengths which lag behind are taken first.
     """
     size = len(counts) - 1
+    bound = float((counts * np.arange(size + 1)).sum() / size)
     left, used = counts.astype(float), defaultdict(float)
     for turn in range(rounds):
         lengths = np.flatnonzero(left >= 1)[::-1]
         if not len(lengths):
             break
         prices = np.zeros(size + 1)
-        prices[lengths] = lengths * (1 + 0.3 * lengths / size + 0.01 * np.exp(-rate * (1 - left[lengths] / counts[lengths])))
-        _, last = fill(prices)
+        prices[lengths] = lengths * (1 + 0.3 * lengths / size) * np.exp(-rate * (1 - left[lengths] / counts[lengths]))
+        worth, last = fill(prices)
+        bound = max(bound, float((counts * prices).sum() / worth[size]))
         for length in lengths.tolist():
             chosen, room = [length], size - length
             while room > 0:
@@ -137,7 +145,7 @@ def configurations(counts: np.ndarray, rounds: int, share: float = 0.5, rate: fl
                 used[tuple(sorted(chosen, reverse=True))] += amount
                 for piece in chosen:
                     left[piece] -= amount
-    return used
+    return used, bound
 
 
 def best_fit(counts: np.ndarray) -> list[Counter]:
@@ -175,6 +183,7 @@ class Plan:
     sequences: np.ndarray
     offsets: np.ndarray
     n_sequences: int
+    lower_bound: int
 
     def places(self, lengths: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         wanted = lengths << 48 | numbers
@@ -182,29 +191,39 @@ class Plan:
         return self.sequences[at] + wanted - self.keys[at], self.offsets[at]
 
 
+def best_fit_groups(counts: np.ndarray, rest: int) -> list[tuple[Counter, int]]:
+    """Pack pieces by best fit, about ``rest`` at a time: all counts are divided by one number, and what comes out is
+    repeated so many times."""
+    groups, left = [], counts.copy()
+    while left.any():
+        copies = max(1, int(left.sum()) // rest)
+        groups += [(chosen, copies) for chosen in best_fit(left // copies)]
+        left %= copies
+    return groups
+
+
 def make_plan(histogram: dict[int, int], size: int, rounds: int = 40, rest: int = 20_000) -> Plan:
     """Plan sequences for so many pieces of each length.
 
-    Only configurations that fill a sequence are taken from the linear program.
-    Best fit packs at most about ``rest`` pieces at a time: of a longer rest it packs a
-    part in which all counts are divided by one number, and repeats that so many times.
+    Only configurations that fill a sequence are taken from the linear program; best fit packs the
+    rest. If it needs fewer sequences for all pieces on its own, that plan is taken.
     """
     left = np.zeros(size + 1, np.int64)
     for length, count in histogram.items():
         left[length] = count
-    groups = [(Counter({size: 1}), int(left[size]))]
+    full = [(Counter({size: 1}), int(left[size]))]
     left[size] = 0
-    for lengths, amount in sorted(configurations(left, rounds).items(), key=lambda c: (-sum(c[0]), -c[1], c[0])):
+    alone, groups = best_fit_groups(left, rest), []
+    chosen_ones, bound = configurations(left, rounds)
+    for lengths, amount in sorted(chosen_ones.items(), key=lambda c: (-sum(c[0]), -c[1], c[0])):
         chosen = Counter(lengths)
         copies = min([int(amount), *(int(left[length]) // times for length, times in chosen.items())])
         if copies > 0 and sum(lengths) >= 0.998 * size:
             groups.append((chosen, copies))
             for length, times in chosen.items():
                 left[length] -= copies * times
-    while left.any():
-        copies = max(1, int(left.sum()) // rest)
-        groups += [(chosen, copies) for chosen in best_fit(left // copies)]
-        left %= copies
+    groups += best_fit_groups(left, rest)
+    groups = full + min(groups, alone, key=lambda plan: sum(copies for _, copies in plan))
     entries, numbers, sequence = [], Counter(), 0
     for chosen, copies in groups:
         offset = 0
@@ -215,7 +234,7 @@ def make_plan(histogram: dict[int, int], size: int, rounds: int = 40, rest: int
                 offset += length
         sequence += copies
     columns = np.array(sorted(entries), np.int64).reshape(-1, 3)
-    return Plan(columns[:, 0], columns[:, 1], columns[:, 2], sequence)
+    return Plan(columns[:, 0], columns[:, 1], columns[:, 2], sequence, full[0][1] + math.ceil(round(bound, 6)))
 
 
 def pack(pieces: DataFrame, size: int = 2048, group_rows: int = 2000) -> DataFrame:
@@ -230,7 +249,9 @@ def pack(pieces: DataFrame, size: int = 2048, group_rows: int = 2000) -> DataFra
     pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(written)
     rows = spark.read.schema(f"{schema}, row long").parquet(written)
     histogram = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
-    plan = spark.sparkContext.broadcast(make_plan(histogram, size))
+    made = make_plan(histogram, size)
+    log.info("%d sequences planned; no plan needs fewer than %d", made.n_sequences, made.lower_bound)
+    plan = spark.sparkContext.broadcast(made)
     groups = max(1, sum(histogram.values()) // group_rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,6 +98,19 @@ class Shard:
         return np.flatnonzero((np.cumsum(edges)[:self.n_windows] > 0) & self.whole)
 
 
+def one_of_each(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let one row of each window of a shard stand for all, and say how often it occurs there.
+
+    The others repeat for certain. They get names of their own, so that a very common window has one row for each shard
+    where its rows meet.
+    """
+    _, first, same, times = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
+    spread = np.ones(len(windows), bool)
+    spread[first] = False
+    own = _mix(_mix(windows) + np.arange(1, len(windows) + 1, dtype=np.uint64))
+    return np.where(spread, own, windows), times[same].astype(np.int32)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iterator[tuple[pa.RecordBatch, Shard]]:
     for batch in batches:
         for at in range(0, batch.num_rows, SHARD):
@@ -132,12 +145,14 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW, phrase: int = PHRAS
             places = places[(marked.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1]
             found = shard.windows_near(places)
             text_of = shard.text_of[found]
+            names, times = one_of_each(shard.windows[found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shard.windows[found].view(np.int64)), part.column("key").take(pa.array(text_of)),
-                 pa.array((found - shard.first_word[text_of]).astype(np.int32))], names=["window", "key", "start"])
+                [pa.array(names.view(np.int64)), part.column("key").take(pa.array(text_of)),
+                 pa.array((found - shard.first_word[text_of]).astype(np.int32)), pa.array(times)],
+                names=["window", "key", "start", "times"])
 
-    located = texts.select("key", "text").mapInArrow(locate, "window long, key long, start int")
-    times = F.count("*").over(Window.partitionBy("window"))
+    located = texts.select("key", "text").mapInArrow(locate, "window long, key long, start int, times int")
+    times = F.sum("times").over(Window.partitionBy("window"))
     return (located.withColumn("times", times).where("times > 1")
             .groupBy("key").agg(F.collect_list("start").alias("starts")))
 

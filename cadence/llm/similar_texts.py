@@ -49,6 +49,8 @@ BLOCK = 1000
 SHORT = 90
 #: Lowest size of a band below which short signatures sign together with a set's first shingles.
 SMALL = 100
+#: Texts whose signatures are joined before the shuffle.
+SIGNED = 4000
 #: Shingles that are compared at once.
 COLUMNS = 4000
 
@@ -114,22 +116,38 @@ class Signatures:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def join_in_batch(signatures: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave one set for each signature of a batch, and link the others to it.
+
+    A link is a signature of its own, which only its two sets have. So a signature that very many sets share
+    has one row for each batch, not one for each set.
+    """
+    one_each, first, same = np.unique(signatures, return_index=True, return_inverse=True)
+    hubs = names[first][same]
+    others = hubs != names
+    links = np.unique(np.stack([names[others], hubs[others]], axis=1), axis=0)
+    own = _mix(_mix(links[:, 0]) + links[:, 1])
+    return np.concatenate([one_each, own, own]), np.concatenate([names[first], links[:, 0], links[:, 1]])
+
+
 def sign_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The signatures of all texts of a task, with the names of their sets.
 
     Each different set signs once, so copies do not pile up where a signature's rows meet.
     """
     signatures, signed = Signatures(percent), set()
-    for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-        items = [shingles(t, width) for t in batch.column("text").to_pylist()]
-        sets = {xxhash.xxh3_64_intdigest(s.tobytes()): s for s in items}
-        fresh = [name for name in sets if name not in signed and len(sets[name])]
-        signed.update(fresh)
-        if fresh:
-            found = [signatures(sets[name]) for name in fresh]
-            names = np.repeat(np.array(fresh, np.uint64), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(names.view(np.int64))], names=["signature", "name"])
+    for batch in (b.slice(i, SIGNED) for b in batches for i in range(0, b.num_rows, SIGNED)):
+        found, names = [], []
+        for text in batch.column("text"):
+            items = shingles(text.as_py(), width)
+            name = xxhash.xxh3_64_intdigest(items.tobytes())
+            if len(items) and name not in signed:
+                signed.add(name)
+                found.append(signatures(items))
+                names.append(np.full(len(found[-1]), name, np.uint64))
+        if found:
+            columns = join_in_batch(np.concatenate(found), np.concatenate(names))
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["signature", "name"])
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -6,6 +6,8 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import duckdb
@@ -50,6 +52,27 @@ def test_rules_reject_odd_texts_and_keep_prose(spark, odd):
     assert judge(empty(spark)).count() == 0
 
 
+def plain_measures(text):
+    """Characters in words, symbols, repeated lines and words in repeated windows, counted one by one."""
+    words = re.findall("[^ \t-\r]+", text or "")
+    windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+    repeated = {i + k for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for k in range(8)}
+    lines = [line for line in (text or "").split("\n") if re.search("[^ \t-\r]", line)]
+    return (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_measures_equal_plain_counts(spark):
+    rng = random.Random(11)
+    parts = ["a", "b", "é", "##", "<x>", "\n", "\n\n", " ", "\t", "a b c a b c a b\n", "😀 ", "\u00a0", "\x1f", " \r", "%"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(400))]
+    rows = judge(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        n_words, *others = plain_measures(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (n_words, *others), texts[r.doc_id]
+        assert r.base_failed == (n_words < 20 or 100 * r.n_repeat_words > 30 * n_words) and not (r.base_failed and r.kept)
+
+
 def test_passing_rows_keep_all_columns(spark, odd):
     kept = keep_passing(odd)
     assert kept.columns == odd.columns

@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cadence.llm.chat_format import CONTROL, escape, format_chats, read_back, unescape
-from cadence.llm.packing import best_fit, cut_texts, make_plan, pack
+from cadence.llm.packing import best_fit, best_fit_groups, cut_texts, make_plan, pack
 from cadence.llm.pieces import Encoder, Trie, Vocabulary, decode_texts, encode_texts
 from cadence.llm.secrets import find_secrets, list_secrets, redact
 from cadence.llm.web_archive import ARCHIVED_PAGES_SQL, Archive, archive_pages, read_pages, write_archive
@@ -85,7 +85,6 @@ def test_pieces_of_texts_are_packed_whole(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
     rows = pack(cut_texts(docs, VOCABULARY, size), size).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert np.frombuffer(b"".join(r.ids for r in own), "<u4").tolist() == [
@@ -99,13 +98,17 @@ def test_pieces_of_texts_are_packed_whole(spark):
     assert pack(cut_texts(docs.limit(0), VOCABULARY, size), size).count() == 0
 
 
-def test_plans_need_hardly_more_sequences_than_best_fit_of_single_pieces():
-    rng = random.Random(3)
-    counts = np.array([0] + [rng.randint(0, 9) for _ in range(256)])
-    plain = len(best_fit(counts))
-    for times in (1, 1000):
-        plan = make_plan({length: times * int(n) for length, n in enumerate(counts) if n}, 256)
-        assert plan.n_sequences <= 1.002 * times * plain + 1
+def test_plans_lie_between_their_lower_bound_and_best_fit():
+    rng, size = np.random.default_rng(3), 256
+    shapes = [rng.integers(1, size + 1, 3000), rng.integers(50, 113, 3000), rng.integers(88, 188, 3000),
+              rng.choice([43, 85, 128, 129], 3000), np.array([size] * 5)]
+    for lengths in shapes:
+        counts = np.bincount(lengths, minlength=size + 1)
+        plan = make_plan({length: int(n) for length, n in enumerate(counts) if n}, size)
+        assert plan.lower_bound <= plan.n_sequences <= len(best_fit(counts))
+        many = make_plan({length: 1000 * int(n) for length, n in enumerate(counts) if n}, size)
+        alone = 1000 * counts[size] + sum(copies for _, copies in best_fit_groups(1000 * np.append(counts[:size], 0), 20_000))
+        assert many.lower_bound <= many.n_sequences <= alone <= 1.01 * 1000 * len(best_fit(counts))
 
 
 @cache
