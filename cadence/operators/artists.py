@@ -66,9 +66,12 @@ def similar_artists(log: DataFrame, k: int = 10, block_artists: int = 1000,
     blocks = max(1, math.ceil(size["artists"] / block_artists))
     chunks = max(1, math.ceil((size["listens"] or 0) / chunk_listens))
 
-    dealt = (listens.withColumn("chunk", F.pmod(F.xxhash64("userId"), F.lit(chunks)).cast("int"))
-             .withColumn("block", F.pmod(F.xxhash64("artist"), F.lit(blocks)).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # A listen meets only blocks in which its user has an artist.
+    placed = listens.withColumn("block", F.pmod(F.xxhash64("artist"), F.lit(blocks)).cast("int"))
+    met = placed.groupBy("userId").agg(F.collect_set("block").alias("others"))
+    dealt = (placed.join(met, "userId")
+             .withColumn("chunk", F.pmod(F.xxhash64("userId"), F.lit(chunks)).cast("int"))
+             .withColumn("other", F.explode("others"))
              .select("userId", "artist", "block", "chunk", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
     pairs = (dealt.groupBy("chunk", "low", "high")

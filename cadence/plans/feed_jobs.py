@@ -12,6 +12,7 @@ from cadence.operators.as_of import with_latest
 from cadence.operators.events import clean_log
 from cadence.session import fresh_folder
 from cadence.sources import event_feed as ef
+from cadence.sources.feed_recovery import recover_lines
 from cadence.sources.tables import event_lines, table_path, user_log
 from cadence.streaming import feed_stream as fs
 
@@ -179,3 +180,21 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     known = spark.read.parquet(f"{out}/from-log")
     users.merge_details(known, users.latest_details(clean_log(typed))).write.parquet(f"{out}/updated")
     return users.profiles(spark.read.parquet(f"{out}/updated"))
+
+
+def quarantined_line_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the events of quarantined lines that can be read without guessing.
+
+    Writes the recovered events and the lines that stay in quarantine, and logs how many there are of each.
+    """
+    out = fresh_folder(spark, "line-recovery")
+    ingest_feed(event_lines(spark, folder), f"{out}/feed")
+    _, invalid = fs.read_ingested(spark, f"{out}/feed")
+    sorted_out = recover_lines(invalid)
+    sorted_out.write.partitionBy("outcome").parquet(f"{out}/sorted")
+    written = spark.read.schema(sorted_out.schema).parquet(f"{out}/sorted")
+    recovered = F.col("outcome") == "recovered"
+    report = written.where(F.col("position") == 0).agg(
+        F.count_if(recovered).alias("recovered"), F.count_if(~recovered).alias("remaining")).first()
+    log.info("quarantined lines: %d recovered, %d remain", report["recovered"], report["remaining"])
+    return written.where(recovered).drop("value", "outcome")

@@ -15,6 +15,7 @@ it parallelises with the input and needs no shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -131,10 +132,10 @@ _FIELD = "(?:" + "|".join(f"{re.escape(f.key)}: {_type_pattern(f.kind)}" for f i
 KNOWN_MEMBER_PATTERN = f"^OBJECT<k: OBJECT<(?:{_FIELD}(?:, {_FIELD})*)?>>$"
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, carried: Sequence[str] = ("line_id", "received_at")) -> DataFrame:
     """Validate and type every feed line.
 
-    Returns ``line_id``, ``received_at``, ``value``, ``valid`` and one typed
+    Returns the ``carried`` columns, ``value``, ``valid`` and one typed
     column per event field (null on invalid lines). A line is valid when it is
     exactly one JSON object and every field has its JSON type.
 
@@ -152,7 +153,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     pattern_ok = F.coalesce(F.schema_of_variant(member).rlike(KNOWN_MEMBER_PATTERN), F.lit(False))
     # the array parse runs only where the pattern matched (AND short-circuits)
     fast = pattern_ok & in_array.isNotNull()
-    staged = lines.select("line_id", "received_at", "value", fast.alias("_fast"))
+    staged = lines.select(*carried, "value", fast.alias("_fast"))
     # only lines that fail the one-pattern check are parsed again, exactly
     staged = staged.withColumn("_object", F.when(~F.col("_fast"), json_object("value")))
     staged = staged.withColumn("_entries", F.transform(F.map_entries("_object"), lambda e: F.struct(
@@ -170,7 +171,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         fast = F.col("_read").getField(f.key)
         slow = F.try_variant_get(F.try_element_at(values[f], F.lit(-1)), "$", SPARK_TYPE[f.kind])
         typed.append(F.when(F.col("_fast"), fast).when(F.col("valid"), slow).alias(f.column))
-    return staged.select("line_id", "received_at", "value", "valid", *typed)
+    return staged.select(*carried, "value", "valid", *typed)
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:
