@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.functions.time import hour_of_day
-from cadence.operators import artists, churn, events as ev, hours, paths, users
+from cadence.operators import artists, churn, events as ev, hours, paths, recommend, users
 from cadence.operators.profile import describe_columns, schema_report
 from cadence.session import fresh_folder
 from cadence.sources.csv_files import read_csv_text, write_csv
@@ -554,3 +554,23 @@ SELECT hour * 3600000 AS hour_start, plays, expected, spread FROM s WHERE abs(pl
 def frequent_page_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Paths through the pages that occur in at least a twentieth of all sessions."""
     return paths.frequent_paths(ev.clean_log(user_log(spark, folder)))
+
+
+def artist_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each user the ``k`` artists not played yet that suit the user's taste best.
+
+    Also logs how much held-out listening such recommendations find, and how much the most played artists do.
+    """
+    out = fresh_folder(spark, "recommendations")
+    played = ev.filter_page(ev.clean_log(user_log(spark, folder)), ev.PLAY_PAGE).where(F.col("artist").isNotNull())
+    played.groupBy("userId", "artist").agg(F.count(F.lit(1)).alias("plays")).write.parquet(f"{out}/counts")
+    counts = spark.read.schema("userId string, artist string, plays long").parquet(f"{out}/counts")
+    people = recommend.with_number(counts.select("userId").distinct(), "userId", "user")
+    names = recommend.with_number(counts.select("artist").distinct(), "artist", "item")
+    counts.join(people, "userId").join(names, "artist").select("user", "item", "plays").write.parquet(f"{out}/plays")
+    plays = spark.read.schema(recommend.PLAYS).parquet(f"{out}/plays")
+    if plays.isEmpty():
+        return counts.select("userId", F.lit(1).alias("rank"), "artist")
+    log.info("held-out listening found: %s", recommend.held_out_hits(plays, k))
+    best = recommend.best_unknown(recommend.learn_taste(plays), plays, k)
+    return best.join(people, "user").join(names, "item").select("userId", "rank", "artist")

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.operators import features as fe
+from cadence.operators.topics import find_topics
 from cadence.session import fresh_folder
 from cadence.sources.tables import questions
 
@@ -391,3 +392,8 @@ SELECT s.Id, t.Title, score
 FROM s JOIN (SELECT DISTINCT Id, Title FROM questions) t USING (Id)
 WHERE score > 0 ORDER BY score DESC, s.Id LIMIT 10
 """
+
+
+def question_topics(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` themes of all questions, and how much of each question belongs to which: Id, topic, share, terms."""
+    return find_topics(questions(spark, folder), k)
