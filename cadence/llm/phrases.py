@@ -87,8 +87,10 @@ def count_phrases(texts: list[str | None], lang: str, reached: np.ndarray, scan:
         columns = [[names[w] for w in words[at[first[due]] + k].tolist()] for k in range(length)]
         yield list(map(b" ".join, zip(*columns))), length, start[first[due]], times[due]
         longer = _mix(hashes[at] + of_word[last])
+        frequent = reached[slots_of(longer)]
         hashes, since, numbers = (np.zeros(len(since) - 1, a.dtype) for a in (hashes, since, numbers))
-        hashes[at], since[at], numbers[at] = longer, reached[slots_of(longer)], same
+        # A shared slot may have been reached before these phrases could be counted at all.
+        hashes[at], since[at], numbers[at] = longer, np.where(frequent > 0, np.maximum(frequent, start), 0), same
 
 
 def _scan(docs: DataFrame, reached, scan: int, shards: int, longest: int) -> DataFrame:

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
 from cadence.llm import phrases
 from cadence.sources.tables import read_table
@@ -56,6 +58,22 @@ def texts():
     return rows + [("en", None), ("en", ""), ("en", " . "), ("fr", "alone")] + [("de", "red dog red dog red dog")] * 40
 
 
+def test_phrases_wait_for_their_parts_where_slots_are_shared():
+    def slot(*words):
+        value = np.array([xxhash.xxh3_64_intdigest("en")], np.uint64)
+        for word in words:
+            value = phrases._mix(value + np.uint64(xxhash.xxh3_64_intdigest(word)))
+        return phrases.slots_of(value)
+
+    reached = np.zeros(1 << phrases.SLOT_BITS, np.uint8)
+    for scan, found in ((1, ["a", "b", "c", "d"]), (3, ["a b", "b c", "c d"]), (1, ["a b c", "b c d"])):
+        for phrase in found:  # other phrases had reached the slots of the last two before
+            reached[slot(*phrase.split())] = scan
+    counted = {scan: [(words, start.tolist(), n.tolist()) for words, length, start, n in
+                      phrases.count_phrases(["a b c d"], "en", reached, scan, 2, 4) if length == 4] for scan in range(2, 6)}
+    assert counted == {2: [([], [], [])], 3: [([b"a b c d"], [3], [1])], 4: [([b"a b c d"], [3], [1])], 5: [([], [], [])]}
+
+
 @pytest.mark.parametrize("shards", [1, 2, 3])
 def test_counts_are_complete_for_any_number_of_shards(spark, texts, shards):
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id int, lang string, text string")
