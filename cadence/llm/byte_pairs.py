@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import accumulate, chain
 
 import numpy as np
@@ -75,30 +75,51 @@ def matches_of(text: str) -> list[str]:
     return join_matches(matches_of(text[:half]), matches_of(text[half:]))
 
 
+class _Known(dict):
+    """The tokens of matches, each found when it is first asked for."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, match: str) -> tuple[int, ...]:
+        tokens = self.find(match.encode(), {})
+        if len(match) <= LONG:
+            if len(self) >= KNOWN:
+                self.clear()
+            self[match] = tokens
+        return tokens
+
+
 class BytePairs:
     """A vocabulary of ranked byte strings. Every string but single bytes is made by merging two others."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.bytes_of = ranks, {rank: token for token, rank in ranks.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Known(self.tokens_of)
+
+    @cached_property
+    def merged(self) -> dict[int, int]:
+        """What two tokens make together, by both in one number."""
+        rank = self.ranks.get
+        return {left << 32 | right: whole for token, whole in self.ranks.items() for i in range(1, len(token))
+                if (left := rank(token[:i])) is not None and (right := rank(token[i:])) is not None}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
-        """Encode a window directly: merge the pairs of the lowest rank, from the left, until none is known."""
-        rank, none = self.ranks.get, len(self.ranks)
-        parts = [data[i:i + 1] for i in range(len(data))]
-        pairs = [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
+        """Encode a window directly: merge the first pair of the lowest rank until none is known."""
+        merged, none = self.merged.get, len(self.ranks)
+        tokens = [self.ranks[data[i:i + 1]] for i in range(len(data))]
+        pairs = [merged(left << 32 | right, none) for left, right in zip(tokens, tokens[1:])]
         while pairs and (lowest := min(pairs)) < none:
             at = pairs.index(lowest)
-            while at < len(pairs):
-                parts[at] += parts.pop(at + 1)
-                del pairs[at]
-                if at:
-                    pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
-                if at < len(pairs):
-                    pairs[at] = rank(parts[at] + parts[at + 1], none)
-                at = pairs.index(lowest, at) if lowest in pairs else none
-        return tuple(map(self.ranks.__getitem__, parts))
+            tokens[at] = lowest
+            del tokens[at + 1], pairs[at]
+            if at:
+                pairs[at - 1] = merged(tokens[at - 1] << 32 | lowest, none)
+            if at < len(pairs):
+                pairs[at] = merged(lowest << 32 | tokens[at + 1], none)
+        return tuple(tokens)
 
     def fit(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are beside each other."""
@@ -133,18 +154,8 @@ class BytePairs:
             seen[data] = self.join(self.tokens_of(data[:half], seen), self.tokens_of(data[half:], seen))
         return seen[data]
 
-    def _match(self, match: str) -> tuple[int, ...]:
-        tokens = self.known.get(match)
-        if tokens is None:
-            tokens = self.tokens_of(match.encode(), {})
-            if len(match) <= LONG:
-                if len(self.known) >= KNOWN:
-                    self.known.clear()
-                self.known[match] = tokens
-        return tokens
-
     def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self._match, matches_of(text or ""))), np.int32)
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, matches_of(text or ""))), np.int32)
 
     def decode(self, tokens) -> bytes:
         """The bytes of tokens; tokens that the vocabulary lacks have none."""
