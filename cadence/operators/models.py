@@ -4,16 +4,17 @@ and the tag classifier pipeline (top-terms counts, IDF, logistic regression).
 
 from __future__ import annotations
 
-import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.storagelevel import StorageLevel
 
 from cadence.operators.features import top_terms
@@ -135,10 +136,8 @@ class TagClassifier(Estimator):
     ``words`` array column and a ``label`` column; the fitted model is a
     ``PipelineModel`` of the three JVM stages.
 
-    For tuning, :meth:`fitMultiple` fits the vocabulary and IDF once per
-    distinct vocabulary size and reuses the weighted features (persisted while
-    needed) for every regularisation and iteration setting, instead of
-    refitting them for each candidate.
+    The words are turned into term counts once per fit. Only counts and labels are
+    persisted meanwhile, as the words take several times their memory.
     """
 
     vocabSize = Param(Params._dummy(), "vocabSize", "number of most frequent terms kept",
@@ -155,69 +154,57 @@ class TagClassifier(Estimator):
         self._setDefault(vocabSize=1000, regParam=0.0, maxIter=10)
         self._set(vocabSize=vocabSize, regParam=regParam, maxIter=maxIter)
 
-    def _featurize(self, dataset: DataFrame, vocab_size: int):
-        counts = TopTermsVectorizer(inputCol=self.words, outputCol="tf",
-                                    vocabSize=vocab_size).fit(dataset)
-        idf = IDF(inputCol="tf", outputCol="features").fit(counts.transform(dataset))
-        return counts, idf
+    def _vectorizer(self, dataset: DataFrame, vocab_size: int) -> CountVectorizerModel:
+        return TopTermsVectorizer(inputCol=self.words, outputCol="tf", vocabSize=vocab_size).fit(dataset)
 
-    def _regression(self, reg_param: float, max_iter: int) -> ScoringRegression:
-        return ScoringRegression(featuresCol="features", labelCol=self.label, maxIter=max_iter,
-                                 regParam=reg_param, elasticNetParam=0.0, family="auto")
+    def _regression(self) -> ScoringRegression:
+        return ScoringRegression(featuresCol="features", labelCol=self.label, elasticNetParam=0.0, family="auto",
+                                 maxIter=self.getOrDefault(self.maxIter), regParam=self.getOrDefault(self.regParam))
 
     def _fit(self, dataset: DataFrame):
-        counts, idf = self._featurize(dataset, self.getOrDefault(self.vocabSize))
-        features = idf.transform(counts.transform(dataset))
-        lr = self._regression(self.getOrDefault(self.regParam),
-                              self.getOrDefault(self.maxIter)).fit(features)
-        return PipelineModel(stages=[counts, idf, lr])
-
-    def fitMultiple(self, dataset: DataFrame, paramMaps):
+        vectorizer = self._vectorizer(dataset, self.getOrDefault(self.vocabSize))
+        counts = vectorizer.transform(dataset).select(self.label, "tf").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            idf = IDF(inputCol="tf", outputCol="features").fit(counts)
+            lr = self._regression().fit(idf.transform(counts))
+        finally:
+            counts.unpersist()
+        return PipelineModel(stages=[vectorizer, idf, lr])
+
+    @contextmanager
+    def held_out_predictions(self, dataset: DataFrame, held_out: Column,
+                             paramMaps: Sequence[dict]) -> Iterator[Callable[[int], DataFrame]]:
+        """For tuning: a function that fits one of the candidates on the rows that are not
+        held out, and gives its predictions for those that are.
+
+        Terms are counted once for all candidates, over the largest vocabulary. A smaller
+        vocabulary is the start of it, and so are its counts.
+        """
         candidates = [self.copy(p) for p in paramMaps]
-        sizes = [c.getOrDefault(c.vocabSize) for c in candidates]
-        lock = threading.Lock()
-        size_locks = {s: threading.Lock() for s in set(sizes)}
-        remaining = {s: sizes.count(s) for s in set(sizes)}
-        shared = {}
-
-        def fit_one(index: int):
-            size = sizes[index]
-            with size_locks[size]:
-                if size not in shared:
-                    counts, idf = self._featurize(dataset, size)
-                    features = idf.transform(counts.transform(dataset)) \
-                        .persist(StorageLevel.MEMORY_AND_DISK)
-                    shared[size] = (counts, idf, features)
-            counts, idf, features = shared[size]
-            c = candidates[index]
-            try:
-                lr = self._regression(c.getOrDefault(c.regParam),
-                                      c.getOrDefault(c.maxIter)).fit(features)
-            finally:
-                with lock:
-                    remaining[size] -= 1
-                    if remaining[size] == 0:
-                        features.unpersist()
-            return index, PipelineModel(stages=[counts, idf, lr])
-
-        return _Fits(fit_one, len(candidates))
-
-
-class _Fits:
-    """Thread-safe iterator over candidate fits: each ``next`` takes the next
-    index under a lock and fits it, so tuning threads share the work."""
-
-    def __init__(self, fit_one, count: int):
-        self.fit_one, self.count, self.next_index = fit_one, count, 0
-        self.lock = threading.Lock()
-
-    def __iter__(self):
-        return self
-
-    def __next__(self):
-        with self.lock:
-            index = self.next_index
-            if index >= self.count:
-                raise StopIteration
-            self.next_index += 1
-        return self.fit_one(index)
+        sizes = {c.getOrDefault(c.vocabSize) for c in candidates}
+        vectorizer = self._vectorizer(dataset.where(~held_out), max(sizes))
+        counts = vectorizer.transform(dataset.withColumn("held_out", held_out)) \
+            .select(self.label, "held_out", "tf").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            features = {}
+            for size in sizes:
+                first = _first_terms(counts, size, len(vectorizer.vocabulary))
+                idf = IDF(inputCol="tf", outputCol="features").fit(first.where("NOT held_out"))
+                features[size] = idf.transform(first).select(self.label, "held_out", "features")
+
+            def predictions(index: int) -> DataFrame:
+                candidate = candidates[index]
+                rows = features[candidate.getOrDefault(candidate.vocabSize)]
+                return candidate._regression().fit(rows.where("NOT held_out")).transform(rows.where("held_out"))
+
+            yield predictions
+        finally:
+            counts.unpersist()
+
+
+def _first_terms(counts: DataFrame, size: int, width: int) -> DataFrame:
+    """Term counts ``tf`` of ``width`` terms cut to the first ``size`` terms."""
+    if size >= width:
+        return counts
+    return VectorSlicer(inputCol="all", outputCol="tf", indices=list(range(size))) \
+        .transform(counts.withColumnRenamed("tf", "all")).drop("all")

@@ -166,3 +166,14 @@ def test_two_class_models_score_after_an_observation(spark):
     users = docs.select(F.col("Id").cast("string").alias("userId"), F.col("label").cast("int").alias("churned"),
                         F.array("label").alias("features"))
     assert churn.churn_probabilities(users).where("(probability > 0.5) = (churned = 1)").count() == 40
+
+
+def test_tuning_counts_terms_once_per_fold(spark, monkeypatch):
+    words = [(i, ["fox"] * (i % 3) + ["red" if i % 2 else "blue", "dog"], float(i % 2)) for i in range(60)]
+    docs = spark.createDataFrame(words, "Id long, words array<string>, label double")
+    _, alone = M.tune_tag_classifier(docs, [2])
+    fits, fit = [], mo.TopTermsVectorizer._fit
+    monkeypatch.setattr(mo.TopTermsVectorizer, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    _, scores = M.tune_tag_classifier(docs, [2, 4], [0.0, 0.1])
+    assert len(fits) == 4  # three folds and the final fit
+    assert scores[0][1] == pytest.approx(alone[0][1], abs=1e-9) and scores[2][1] == 1.0
