@@ -4,6 +4,7 @@ streaming ingest, the corrupt-line count and the inferred schema."""
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -118,17 +119,28 @@ def daily_active_users_stream(spark: SparkSession, folder: str) -> DataFrame:
     return fs.daily_active(spark, f"{out}/active")
 
 
+#: Events that one task of a merge compares, and the most parts it is dealt into. Up to 200 parts
+#: (``spark.shuffle.sort.bypassMergeThreshold``) Spark writes rows straight to files, not through memory.
+EVENTS_PER_TASK, MOST_PARTS = 200_000, 200
+
+
 def merge_events(events: DataFrame, feed: DataFrame, out: str) -> dict[str, int]:
     """Write every different event of both tables once to ``out``.
 
     Events are the same if all event columns are equal, nulls included. Returns how many
     events only the feed had and how many repeats were left out. The written table also
     has ``known``, whether ``events`` held the event, and ``copies``, how often it came.
+
+    Few events repeat, so grouping them before the shuffle would hold nearly all rows of a
+    large file in memory. They are dealt out by their values first, in parts that follow
+    the number of events. ``length`` is left out, as grouping treats 0.0 and -0.0 as equal.
     """
     columns = [f.column for f in ef.EVENT_FIELDS]
     both = (events.select(*columns, F.lit(True).alias("known"))
             .unionByName(feed.select(*columns, F.lit(False).alias("known"))))
-    merged = both.groupBy(*columns).agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("copies"))
+    parts = min(max(math.ceil(both.count() / EVENTS_PER_TASK), 1), MOST_PARTS)
+    dealt = both.repartition(parts, *[c for c in columns if c != "length"])
+    merged = dealt.groupBy(*columns).agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("copies"))
     merged.write.parquet(out)
     written = events.sparkSession.read.schema(merged.schema).parquet(out)
     report = written.agg(F.count_if(~F.col("known")).alias("added"),

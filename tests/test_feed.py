@@ -241,6 +241,22 @@ def test_merging_a_feed_twice_changes_nothing(spark, scale):
     assert spark.read.parquet(f"{out}/twice").count() == once.count()
 
 
+def test_merge_deals_events_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(FJ, "EVENTS_PER_TASK", 50, raising=False)
+    columns = [f.column for f in ef.EVENT_FIELDS]
+    types = {f.column: ef.SPARK_TYPE[f.kind] for f in ef.EVENT_FIELDS}
+
+    def events(length):  # made-up events that differ in their time alone
+        values = {"ts": F.col("id"), "length": F.lit(length)}
+        return spark.range(200).select(*[values.get(c, F.lit(None)).cast(types[c]).alias(c) for c in columns])
+
+    out = tempfile.mkdtemp(prefix="feed-merge-")
+    report = FJ.merge_events(events(0.0), events(-0.0), f"{out}/merged")
+    assert report == {"added": 0, "repeats": 200}
+    sizes = [r["count"] for r in spark.read.parquet(f"{out}/merged").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 200 and len(sizes) > 4
+
+
 # ---- generated lines -------------------------------------------------------------
 
 _KEYS = [f.key for f in ef.EVENT_FIELDS] + ["extra", "USERID", "Ts", "page ", "k"]
