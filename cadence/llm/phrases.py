@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,16 @@ def slots_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
 
+def _listed(phrases: pa.Array) -> list[bytes]:
+    return phrases.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _with_next_word(phrases: pa.Array, names: pa.Array, pairs: np.ndarray) -> pa.Array:
+    """Phrases with one more word; a pair is the phrase's place times the number of names, plus the word's place."""
+    begin, last = np.divmod(pairs, len(names))
+    return pc.binary_join_element_wise(phrases.take(pa.array(begin)), names.take(pa.array(last)), pa.scalar(" ", names.type))
+
+
 def count_phrases(texts: list[str | None], lang: str, reached: np.ndarray, scan: int, shards: int,
                   longest: int) -> Iterator[tuple[list[bytes], int, np.ndarray, np.ndarray]]:
     """Count the phrases whose turn it is: phrases, their length, first scans and counts.
@@ -62,35 +73,41 @@ def count_phrases(texts: list[str | None], lang: str, reached: np.ndarray, scan:
     ``reached`` holds the scan from which on a slot's phrases count as frequent, 0 for never.
     The empty phrase stands for all words.
     """
-    joined = b" . ".join(t.encode() for t in texts if t).translate(PLAIN).replace(END, b" . ") + b" ." * longest
-    known: dict[bytes, int] = defaultdict(lambda: len(known))
-    assert known[END] == 0
-    words = np.fromiter(map(known.__getitem__, joined.split()), np.int64)
-    names = list(known)
+    joined = b". " + b" . ".join(t.encode() for t in texts if t).translate(PLAIN).replace(END, b" . ") + b" ." * longest
+    split = pc.ascii_split_whitespace(pa.array([joined], pa.large_string())).flatten().dictionary_encode()
+    names, words = split.dictionary, split.indices.to_numpy()  # the end of a piece comes first, as word 0
+    listed = _listed(names)
     if scan < shards:
-        times = np.bincount(words, minlength=1)
+        times = np.bincount(words)
         zeros = np.zeros(len(names), np.int64)
         yield [b""], 0, zeros[:1], times[1:].sum(keepdims=True)
-        yield names[1:], 1, zeros[1:], times[1:]
-    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
+        yield listed[1:], 1, zeros[1:], times[1:]
+    if scan == 0:  # nothing has been reached yet
+        return
+    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(names))
     hashes = _mix(of_word + np.uint64(xxhash.xxh3_64_intdigest(lang)))
     since = reached[slots_of(hashes)]
     since[0] = 0
-    hashes, since, numbers = hashes[words], since[words], words
+    # Arrays hold a value for each place at which a phrase can begin. Its number is its place in known.
+    hashes, since, numbers, known = hashes[words], since[words], words, names
+    turns = np.arange(max(scan - shards, 0) + 1, scan + 1)
     for length in range(2, longest + 1):
-        # Arrays hold a value for each place at which a phrase of this length can begin.
         at = np.flatnonzero((since[:-1] > 0) & (since[1:] > 0))
-        start = np.maximum(since[at], since[at + 1]).astype(np.int64)
-        last = words[at + length - 1]
-        _, first, same, times = np.unique(numbers[at] * len(names) + last, return_index=True, return_inverse=True, return_counts=True)
-        due = (start[first] <= scan) & (scan < start[first] + shards)
-        columns = [[names[w] for w in words[at[first[due]] + k].tolist()] for k in range(length)]
-        yield list(map(b" ".join, zip(*columns))), length, start[first[due]], times[due]
+        start, last = np.maximum(since[at], since[at + 1]), words[at + length - 1]
+        pairs = numbers[at].astype(np.int64) * len(names) + last
+        found, times = zip(*(np.unique(pairs[start == turn], return_counts=True) for turn in turns))
+        yield _listed(_with_next_word(known, names, np.concatenate(found))), length, np.repeat(turns, list(map(len, found))), np.concatenate(times)
+        if length == longest:
+            break
         longer = _mix(hashes[at] + of_word[last])
         frequent = reached[slots_of(longer)]
+        kept = np.flatnonzero(frequent)
+        numbered = pa.array(pairs[kept]).dictionary_encode()
+        known = _with_next_word(known, names, numbered.dictionary.to_numpy())
         hashes, since, numbers = (np.zeros(len(since) - 1, a.dtype) for a in (hashes, since, numbers))
+        at = at[kept]
         # A shared slot may have been reached before these phrases could be counted at all.
-        hashes[at], since[at], numbers[at] = longer, np.where(frequent > 0, np.maximum(frequent, start), 0), same
+        hashes[at], since[at], numbers[at] = longer[kept], np.maximum(frequent, start)[kept], numbered.indices.to_numpy()
 
 
 def _scan(docs: DataFrame, reached, scan: int, shards: int, longest: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,23 @@ def test_phrases_wait_for_their_parts_where_slots_are_shared():
     assert counted == {2: [([], [], [])], 3: [([b"a b c d"], [3], [1])], 4: [([b"a b c d"], [3], [1])], 5: [([], [], [])]}
 
 
+def test_counting_calls_no_python_for_each_word():
+    reached = np.ones(1 << phrases.SLOT_BITS, np.uint8)
+
+    def calls(size):
+        text, events = " ".join(f"w{i}" for i in range(size)), []
+        sys.setprofile(lambda *event: events.append(event[1]))
+        try:
+            counted = list(phrases.count_phrases([text], "en", reached, 1, 2, 4))
+        finally:
+            sys.setprofile(None)
+        assert [len(found) for found, *_ in counted] == [1, size, size - 1, size - 2, size - 3]
+        return len(events)
+
+    calls(10)
+    assert calls(2000) == calls(1000)
+
+
 @pytest.mark.parametrize("shards", [1, 2, 3])
 def test_counts_are_complete_for_any_number_of_shards(spark, texts, shards):
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id int, lang string, text string")
