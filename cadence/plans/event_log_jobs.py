@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from cadence.functions.time import hour_of_day
 from cadence.operators import artists, churn, events as ev, hours, paths, recommend, users
-from cadence.operators.profile import describe_columns, schema_report
+from cadence.operators.profile import column_statistics, describe_columns, schema_report
 from cadence.session import fresh_folder
 from cadence.sources.csv_files import read_csv_text, write_csv
 from cadence.sources.tables import user_log
@@ -397,12 +397,15 @@ EVENT_LOG_DESCRIBE_SQL = _describe_sql(USER_LOG_COLUMNS)
 
 def event_log_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Report the log's schema and statistics, write it as a headed CSV folder
-    (refusing an existing path) and read it back with every column as text."""
+    (refusing an existing path) and read it back with every column as text.
+
+    The statistics are taken while the copy is written, so the log is read once."""
     source = user_log(spark, folder)
     log.info("schema: %s", schema_report(spark, source).collect())
-    log.info("statistics: %s", describe_columns(source).collect())
     path = fresh_folder(spark, "event-log-csv")
-    write_csv(source, path)
+    statistics = Observation("statistics")
+    write_csv(source.observe(statistics, *column_statistics(source)), path)
+    log.info("statistics: %s", describe_columns(source, statistics).collect())
     return read_csv_text(spark, path)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
-from cadence.operators.profile import describe_columns, schema_report
+from cadence.operators.profile import column_statistics, describe_columns, schema_report
+from cadence.plans import event_log_jobs as J
 from cadence.plans import song_jobs as S
 from cadence.sources.csv_files import EMPTY_MARKER, read_csv_text, write_csv
 from tests.conftest import assert_matches_sql, data_dir
@@ -50,6 +51,31 @@ def test_profile_of_made_up_table(spark):
     assert single["stddev"] is None
 
 
+def test_statistics_taken_while_writing_equal_those_of_an_own_pass(spark):
+    df = spark.createDataFrame([(1, "b", 1.0, True), (1, "b", 1.0, True), (None, "", None, None), (3, None, 3.0, None)],
+                               "n bigint, s string, d double, b boolean")
+    for rows in (df, df.limit(0)):
+        statistics = Observation("statistics")
+        write_csv(rows.observe(statistics, *column_statistics(rows)), tempfile.mkdtemp(prefix="csv-") + "/copy")
+        assert describe_columns(rows, statistics).collect() == describe_columns(rows).collect()
+
+
+def test_csv_job_reads_the_log_once(spark, monkeypatch, caplog):
+    log = J.user_log(spark, data_dir("odd"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(J, "user_log", lambda *_: log.mapInArrow(counted, log.schema))
+    with caplog.at_level("INFO", J.log.name):
+        copy = J.event_log_csv_roundtrip(spark, data_dir("odd"))
+    assert read.value == log.count() == copy.count()
+    assert f"statistics: {describe_columns(log).collect()}" in caplog.messages
+
+
 def test_lowercasing_is_full_unicode(spark):
     # made-up titles covering special lower-case mappings
     titles = ["İstanbul", "STRASSE ß", "ﬁnal", "ΟΔΟΣ", "  Mixed Case ", "", None]
