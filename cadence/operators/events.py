event_log_wrangling: carry downgrade totals per hour as rows of the log

Symptom: Marking downgrade phases shuffled nine times as many bytes as the event log has on disk, and sorted whole log rows twice.
Evidence: Over 2.2 million events (41 MB) it shuffled 369 MB. Totals per user and minute were 1.7 million rows for 2.1 million events, were shuffled three times and then joined to the log, which needed a sort of its own.
Fix: Totals are kept per user and hour, 0.15 million rows, and are added to the log as further rows of the window that counts downgrades, so there is no join. A heavy user is still spread over one group of rows an hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 598 s, shuffle 3.91 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.07 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 394 -> 285 MB; at 6 GB of input CPU 3026 -> 2374 s, shuffle 23.51 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 6.49 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 688 -> 369 MB; with hot keys, at 1 GB of input CPU 776 -> 577 s, shuffle 3.90 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 394 -> 285 MB.

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cadence.functions.flags import event_flag
-from cadence.functions.time import hour_of_day
+from cadence.functions.time import MS_PER_HOUR, hour_of_day
 from cadence.operators.tables import to_number
 
 PLAY_PAGE = "NextSong"
@@ -273,7 +273,7 @@ def top_artists(log: DataFrame, k: int = 1, page: str = PLAY_PAGE,
 # ---- downgrade phases -------------------------------------------------------
 
 def with_phase(log: DataFrame, flag: str = "downgraded", user: str = "userId", ts: str = "ts",
-               bucket_ms: int = 60_000) -> DataFrame:
+               bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Add ``phase``: for each row, the sum of ``flag`` over the same user's rows
     whose ``ts`` is at or after this row's ``ts`` (ties included).
 
@@ -285,11 +285,15 @@ def with_phase(log: DataFrame, flag: str = "downgraded", user: str = "userId", t
     * per (user, bucket) the flags are summed (partial aggregation, so a hot user
       is collapsed map-side), and a window over those small per-bucket rows gives
       each bucket the flags of the user's *later* buckets;
-    * the log is joined to that on (user, bucket) and a RANGE window partitioned
-      by (user, bucket) adds the flags at or after the row inside its bucket.
+    * these totals join the log as further rows, one per (user, bucket). A RANGE
+      window partitioned by (user, bucket) meets the total first, then adds the
+      flags at or after the row inside its bucket.
+
+    So the log is shuffled and sorted once, and a user's rows are spread over as
+    many tasks as they have buckets. The totals are shuffled besides, so a bucket
+    should hold several events of a session: with buckets of a minute there are
+    nearly as many totals as events.
 
-    The join and the second window share one hash partitioning on (user, bucket),
-    so the log is shuffled once, and no task holds more than one user-bucket.
     User ids must be non-null (the cleaned log guarantees it). A row with a null
     ``ts`` sorts after every time, as in the descending window, so its phase
     counts all of the user's flags.
@@ -300,14 +304,15 @@ def with_phase(log: DataFrame, flag: str = "downgraded", user: str = "userId", t
     per_bucket = keyed.groupBy(user, "_bucket").agg(F.sum(flag).alias("_bucket_flags"))
     later = Window.partitionBy(user).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
+    totals = per_bucket.select(
         user, "_bucket",
         F.coalesce(F.sum("_bucket_flags").over(later), F.lit(0)).alias("_later_flags"))
-    joined = keyed.join(carry, on=[user, "_bucket"], how="left")
-    within = Window.partitionBy(user, "_bucket").orderBy(F.col(ts).desc()).rangeBetween(
+    is_event = F.col("_later_flags").isNull()
+    within = Window.partitionBy(user, "_bucket").orderBy(is_event, F.col(ts).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    phase = (F.sum(flag).over(within) + F.col("_later_flags")).cast("bigint")
-    return joined.withColumn("phase", phase).drop("_bucket", "_later_flags")
+    phase = F.when(F.col(user).isNotNull(), F.sum(F.coalesce("_later_flags", flag)).over(within))
+    return (keyed.unionByName(totals, allowMissingColumns=True).withColumn("phase", phase.cast("bigint"))
+            .where(is_event).drop("_bucket", "_later_flags"))
 
 
 def enrich_log(clean: DataFrame, tz: str = "UTC", page: str = DOWNGRADE_PAGE) -> DataFrame:
