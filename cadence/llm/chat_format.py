@@ -26,6 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -69,6 +70,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(at, CHUNK) for b in batches for at in range(0, b.num_rows, CHUNK))
 
 
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of a column as slices of one flat array, without a Python object for each number."""
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
+
+
 def format_chats(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per conversation: ``conv_id``, ``input_ids`` and ``loss_mask``.
 
@@ -93,18 +99,16 @@ def format_chats(turns: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _chunks(batches):
-            masks = []
-            for ids, parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                edges, at = np.zeros(len(ids) + 1, np.int8), 0
-                for part in parts:
-                    if part["role"] == "assistant":
-                        edges[at + part["text_at"]] += 1
-                        edges[at + part["length"] - 1] -= 1
-                    at += part["length"]
-                masks.append(np.cumsum(edges[:-1], dtype=np.int8))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(masks, pa.list_(pa.int8()))],
-                names=["conv_id", "input_ids", "loss_mask"])
+            ids, parts = batch.column(1), batch.column(2).flatten()
+            role, text_at, length = (parts.field(k) for k in ("role", "text_at", "length"))
+            ends = np.cumsum(length.to_numpy(), dtype=np.int64)
+            learned = pc.fill_null(pc.equal(role, "assistant"), False).to_numpy(zero_copy_only=False)
+            edges = np.zeros(ends[-1] + 1, np.int8)
+            edges[(ends - length.to_numpy() + text_at.to_numpy())[learned]] += 1
+            edges[ends[learned] - 1] -= 1
+            starts = np.cumsum([0, *ids.value_lengths().to_numpy()], dtype=np.int32)
+            masks = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.cumsum(edges[:-1], dtype=np.int8)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, masks], names=["conv_id", "input_ids", "loss_mask"])
 
     encoded = turns.select("conv_id", "turn", "role", "text").mapInArrow(
         encode, f"conv_id {kind}, turn {order}, role string, text string, ids array<int>, text_at int")
@@ -130,13 +134,12 @@ def read_back(chats: DataFrame, tokenizer_file: str) -> DataFrame:
         plain = lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
         for batch in _chunks(batches):
             formatted, turns, learned = [], [], []
-            for ids, mask in zip(*(batch.column(k).to_pylist() for k in (1, 2))):
-                ids, mask = np.array(ids, np.int64), np.array(mask, bool)
+            for ids, mask in zip(*(_lists(batch.column(k)) for k in (1, 2))):
                 marks = np.flatnonzero(ids >= first)
-                pieces = [plain(p[p < first]) for p in np.split(ids, marks)[1:]]
+                pieces = [plain(p[1:]) for p in np.split(ids, marks)[1:]]
                 formatted.append("".join(MARKERS[m - first] + p for m, p in zip(ids[marks], pieces)))
                 turns.append([{"role": unescape(r), "text": unescape(t)} for r, t in zip(pieces[::3], pieces[1::3])])
-                spans = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+                spans = np.flatnonzero(np.diff(mask != 0, prepend=False, append=False)).reshape(-1, 2)
                 learned.append("".join(unescape(plain(ids[a:b])) for a, b in spans))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(formatted, pa.string()),

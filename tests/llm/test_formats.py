@@ -14,11 +14,12 @@ from functools import cache
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cadence.llm.chat_format import CONTROL, escape, format_chats, read_back, unescape
+from cadence.llm.chat_format import CONTROL, _lists, escape, format_chats, read_back, unescape
 from cadence.llm.packing import best_fit, best_fit_groups, cut_texts, make_plan, pack
 from cadence.llm.pieces import Encoder, Trie, Vocabulary, decode_texts, encode_texts
 from cadence.llm.secrets import find_secrets, list_secrets, redact
@@ -80,6 +81,24 @@ def test_chats_read_back(spark):
     assert format_chats(turns.limit(0), VOCABULARY).count() == 0
 
 
+def test_loss_text_of_many_chats_in_one_task(spark):
+    roles = ["user", "assistant", None, "Assistant"]
+    rows = [(c, t, roles[(c + t) % 4], f"{c} says {t}" * (c % 3)) for c in range(450) for t in range(c % 5 + 1)]
+    chats = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), VOCABULARY)
+    chats = chats.coalesce(1).cache()
+    assert chats.where("size(input_ids) <> size(loss_mask)").count() == 0
+    found = {r.conv_id: ([(t.role, t.text) for t in r.turns], r.loss_text) for r in read_back(chats, VOCABULARY).collect()}
+    said = {c: [(r or "", x) for d, _, r, x in rows if d == c] for c in range(450)}
+    assert found == {c: (turns, "".join(x for r, x in turns if r == "assistant")) for c, turns in said.items()}
+
+
+def test_lists_of_a_column_are_slices_of_one_array():
+    column = pa.array([[9], [1, 2], [], [3]], pa.list_(pa.int32())).slice(1)
+    lists = _lists(column)
+    assert [part.tolist() for part in lists] == [[1, 2], [], [3]]
+    assert len({id(part.base) for part in lists}) == 1
+
+
 def test_pieces_of_texts_are_packed_whole(spark):
     size, texts = 64, ["", None, "a <|endoftext|> b", "word " * 300, "x" * 5000, *("tie " * (i % 7) for i in range(50))]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
