@@ -20,9 +20,11 @@ text or role counts as empty. Rows with a null conversation id form one conversa
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cadence.llm.packing import load_encoding
+
 #: Written forms of the reserved ids, in the order of their offsets from the vocabulary's end.
 MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
 TURN, TEXT, END = range(3)
@@ -42,6 +46,9 @@ CONTROL = (*MARKERS, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|startofte
 #: Rows that are encoded or decoded at once.
 CHUNK = 200
 
+#: Texts with more characters than this are left to the tokenizer that takes any length.
+LONG = 100_000
+
 _TAILS = "|".join(re.escape(c[1:]) for c in CONTROL)
 _ESCAPE = re.compile(rf"([<\[])(\\*)({_TAILS})")
 _UNESCAPE = re.compile(rf"([<\[])\\(\\*)({_TAILS})")
@@ -57,12 +64,52 @@ def unescape(text: str) -> str:
     return _UNESCAPE.sub(r"\1\2\3", text)
 
 
+class Coder(NamedTuple):
+    """What a tokenizer file does to a text, in which control strings are ordinary text to it."""
+
+    size: int
+    encode: Callable[[str], list[int]]
+    decode: Callable[[list[int]], str]
+
+
+def _is_byte_level(path: str) -> bool:
+    """Whether a tokenizer file holds byte-level BPE and nothing else, with ids in the order of the merges."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, split = content["model"], content.get("pre_tokenizer") or {}
+    if (model.get("type") != "BPE" or model.get("dropout")
+            or any(content.get(k) for k in ("normalizer", "truncation", "padding"))
+            or [split.get(k) for k in ("type", "add_prefix_space", "use_regex")] != ["ByteLevel", False, True]
+            or not all(t["special"] for t in content["added_tokens"])):
+        return False
+    merged = [model["vocab"].get("".join(m).replace(" ", "")) for m in model["merges"]]
+    return merged == list(range(256, len(model["vocab"])))
+
+
 @cache
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, once per process; control strings in a text are ordinary text to it."""
+def _load_any(path: str) -> Coder:
+    """The tokenizer of a file of any kind."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Coder(tokenizer.get_vocab_size(with_added_tokens=True),
+                 lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                 lambda ids: tokenizer.decode(ids, skip_special_tokens=False))
+
+
+@cache
+def load_tokenizer(path: str) -> Coder:
+    """The tokenizer of a file, once per process.
+
+    For byte-level BPE, tiktoken gives the same ids and texts as tokenizers in a quarter of the
+    time. It knows no other kinds of vocabularies and fails on a million spaces in a row, so
+    tokenizers does those and long texts.
+    """
+    if not _is_byte_level(path):
+        return _load_any(path)
+    encoding = load_encoding(path)
+    return Coder(encoding.n_vocab,
+                 lambda text: encoding.encode_ordinary(text) if len(text) <= LONG else _load_any(path).encode(text),
+                 encoding.decode)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +133,12 @@ def format_chats(turns: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
-        first = tokenizer.get_vocab_size(with_added_tokens=True)
+        first = tokenizer.size
         for batch in _chunks(batches):
             roles, texts = ([v or "" for v in batch.column(k).to_pylist()] for k in (2, 3))
-            known = {r: tokenizer.encode(escape(r), add_special_tokens=False).ids for r in set(roles)}
-            encoded = tokenizer.encode_batch_fast([escape(t) for t in texts], add_special_tokens=False)
-            ids = [[first + TURN, *known[r], first + TEXT, *e.ids, first + END] for r, e in zip(roles, encoded)]
+            known = {r: tokenizer.encode(escape(r)) for r in set(roles)}
+            ids = [[first + TURN, *known[r], first + TEXT, *tokenizer.encode(escape(t)), first + END]
+                   for r, t in zip(roles, texts)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ids, pa.list_(pa.int32())),
                  pa.array([len(known[r]) + 2 for r in roles], pa.int32())],
@@ -130,8 +177,8 @@ def read_back(chats: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
-        first = tokenizer.get_vocab_size(with_added_tokens=True)
-        plain = lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
+        first = tokenizer.size
+        plain = lambda ids: tokenizer.decode(ids.tolist()) if len(ids) else ""
         for batch in _chunks(batches):
             formatted, turns, learned = [], [], []
             for ids, mask in zip(*(_lists(batch.column(k)) for k in (1, 2))):

@@ -15,11 +15,12 @@ from functools import cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cadence.llm.chat_format import CONTROL, _lists, escape, format_chats, read_back, unescape
+from cadence.llm.chat_format import CONTROL, _lists, escape, format_chats, load_tokenizer, read_back, unescape
 from cadence.llm.packing import best_fit, best_fit_groups, cut_texts, make_plan, pack
 from cadence.llm.pieces import Encoder, Trie, Vocabulary, decode_texts, encode_texts
 from cadence.llm.secrets import find_secrets, list_secrets, redact
@@ -27,11 +28,19 @@ from cadence.llm.web_archive import ARCHIVED_PAGES_SQL, Archive, archive_pages,
 from cadence.session import fresh_folder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 ACCESS, KEY = "AKIA" + "Q7" * 8, "b4C/" * 10
 
 
+@cache
+def plain_tokenizer(path):
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def test_secrets_and_linked_parts(spark):
     far = "word " * 100
     texts = [f"é password = 'hunter22' {ACCESS}", f"{KEY}", f"{ACCESS} then {KEY} at https://db.test/x", f"{ACCESS} {far} {KEY}",
@@ -92,6 +101,27 @@ def test_loss_text_of_many_chats_in_one_task(spark):
     assert found == {c: (turns, "".join(x for r, x in turns if r == "assistant")) for c, turns in said.items()}
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text() | st.text("a '\n\tsl1.é <|endoftext|>"))
+def test_coders_agree_with_the_tokenizer_of_their_file(text):
+    for path in (VOCABULARY, WORDS):
+        coder, tokenizer = load_tokenizer(path), plain_tokenizer(path)
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert coder.size == tokenizer.get_vocab_size() and coder.encode(text) == ids
+        assert coder.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+def test_byte_level_vocabularies_have_the_faster_coder():
+    assert isinstance(load_tokenizer(VOCABULARY).decode.__self__, tiktoken.Encoding)
+    assert not hasattr(load_tokenizer(WORDS).decode, "__self__")
+
+
+def test_white_space_of_any_length_is_encoded():
+    text = "a" + " " * 1_200_000 + "b"
+    coder = load_tokenizer(VOCABULARY)
+    assert coder.decode(coder.encode(text)) == text
+
+
 def test_lists_of_a_column_are_slices_of_one_array():
     column = pa.array([[9], [1, 2], [], [3]], pa.list_(pa.int32())).slice(1)
     lists = _lists(column)
